@@ -4,7 +4,6 @@ from orbitload.functions.columns import (
     DECIMAL_PATTERN,
     MESSAGE_LIMIT,
     decimal_or_null,
-    error_class,
     is_decimal_text,
     null_safe_equal,
     truncate_message,
@@ -17,7 +16,6 @@ __all__ = [
     "MESSAGE_LIMIT",
     "day_windows",
     "decimal_or_null",
-    "error_class",
     "is_decimal_text",
     "null_safe_equal",
     "tile_windows",

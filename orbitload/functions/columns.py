@@ -28,12 +28,6 @@ def truncate_message(message: Column, limit: int = MESSAGE_LIMIT) -> Column:
     return F.substring(message, 1, limit)
 
 
-def error_class(message: Column) -> Column:
-    """Text before the first ':' of an error message, trimmed; the whole trimmed
-    message when it has no ':'; NULL for a NULL message."""
-    return F.trim(F.substring_index(message, ":", 1))
-
-
 def null_safe_equal(left, right, columns) -> Column:
     """Join condition equating ``columns`` of two frames, NULL equal to NULL.
 
