@@ -85,7 +85,9 @@ def first_rejection(parsed: DataFrame):
 
 
 def before(limit) -> F.Column:
-    return F.struct("landed_at", "response_id") < F.struct(F.lit(limit[0]), F.lit(limit[1]))
+    """Rows of answers that landed before ``limit`` = ``(landed_at, response_id)``."""
+    landed, response = F.lit(limit[0]).cast("timestamp_ntz"), F.lit(limit[1]).cast("bigint")
+    return (F.col("landed_at") < landed) | ((F.col("landed_at") == landed) & (F.col("response_id") < response))
 
 
 def new_daily_rows(records: DataFrame, staged: DataFrame, run_id: str, run_start: dt.datetime) -> DataFrame:
