@@ -83,6 +83,12 @@ class Warehouse:
         return self.spark.createDataFrame(made, "table_name string, created boolean")
 
     def read(self, name: str) -> DataFrame:
+        """Current contents of ``name``.
+
+        The cached file listing is refreshed first: streams write through
+        their own session, whose commits this session's cache does not see.
+        """
+        self.spark.catalog.refreshTable(self.table(name))
         return self.spark.table(self.table(name))
 
     def append(self, name: str, frame: DataFrame) -> None:
