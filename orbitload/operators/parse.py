@@ -23,6 +23,18 @@ from orbitload.functions import decimal_or_null, is_decimal_text, whole_number
 JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
+def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, each evaluated exactly once per row.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expressions, so a filter on a parsed value would parse the body again for
+    every predicate. A single-row ``inline`` generator is a boundary filters
+    on its output cannot cross: parsing and extraction happen once.
+    """
+    produced = F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()])))
+    return frame.select(*frame.columns, produced)
+
+
 def _response_reason(status: Column, body: Column, doc: Column) -> Column:
     return (
         F.when(status.isNull() | body.isNull(), F.lit("no_response"))
@@ -37,16 +49,17 @@ def feed_documents(responses: DataFrame) -> DataFrame:
     ``days`` is ``map<string, variant>``; ``response_reason`` is NULL for a
     usable response. The body column is dropped once parsed.
     """
-    doc = F.try_parse_json("body")
-    parsed = responses.withColumn("_doc", doc)
-    days = F.try_variant_get("_doc", "$.near_earth_objects", "map<string,variant>")
-    reason = _response_reason(F.col("http_status"), F.col("body"), F.col("_doc"))
-    reason = F.when(reason.isNotNull(), reason).when(days.isNull(), F.lit("no_envelope"))
-    return (
-        parsed.withColumn("days", F.when(F.col("http_status") == 200, days))
-        .withColumn("response_reason", reason)
-        .drop("_doc", "body")
+    parsed = evaluate_once(responses, _doc=F.try_parse_json("body"))
+    with_days = evaluate_once(
+        parsed,
+        days=F.when(
+            F.col("http_status") == 200,
+            F.try_variant_get("_doc", "$.near_earth_objects", "map<string,variant>"),
+        ),
     )
+    reason = _response_reason(F.col("http_status"), F.col("body"), F.col("_doc"))
+    reason = F.when(reason.isNotNull(), reason).when(F.col("days").isNull(), F.lit("no_envelope"))
+    return with_days.withColumn("response_reason", reason).drop("_doc", "body")
 
 
 def feed_day_arrays(documents: DataFrame) -> DataFrame:
@@ -55,13 +68,16 @@ def feed_day_arrays(documents: DataFrame) -> DataFrame:
     Adds ``day`` (the key text), ``date`` and ``objects`` (``array<variant>``,
     NULL when the day's value is not an array).
     """
-    return (
+    days = (
         documents.where(F.col("response_reason").isNull())
         .select("*", F.explode("days").alias("day", "_day_value"))
-        .withColumn("date", F.try_to_date("day", "yyyy-MM-dd"))
-        .withColumn("objects", F.try_variant_get("_day_value", "$", "array<variant>"))
-        .drop("days", "_day_value")
+        .drop("days")
     )
+    return evaluate_once(
+        days,
+        date=F.try_to_date("day", "yyyy-MM-dd"),
+        objects=F.try_variant_get("_day_value", "$", "array<variant>"),
+    ).drop("_day_value")
 
 
 def feed_elements(documents: DataFrame) -> DataFrame:
@@ -76,62 +92,67 @@ def feed_elements(documents: DataFrame) -> DataFrame:
         .drop("objects")
     )
     obj = F.col("_obj")
-    approaches = F.try_variant_get(obj, "$.close_approach_data", "array<variant>")
+    raw = evaluate_once(
+        elements,
+        id=F.try_variant_get(obj, "$.id", "string"),
+        name=F.try_variant_get(obj, "$.name", "string"),
+        est_diameter_min=F.try_variant_get(obj, "$.estimated_diameter.meters.estimated_diameter_min", "double"),
+        est_diameter_max=F.try_variant_get(obj, "$.estimated_diameter.meters.estimated_diameter_max", "double"),
+        is_potentially_hazardous=F.try_variant_get(obj, "$.is_potentially_hazardous_asteroid", "boolean"),
+        _approaches=F.try_variant_get(obj, "$.close_approach_data", "array<variant>"),
+    ).drop("_obj")
     first = F.get(F.col("_approaches"), 0)
-    velocity_text = F.try_variant_get(first, "$.relative_velocity.kilometers_per_hour", "string")
-    distance_text = F.try_variant_get(first, "$.miss_distance.kilometers", "string")
-    record_id = F.try_variant_get(obj, "$.id", "string")
-    with_fields = elements.withColumn("_approaches", approaches).select(
-        *[c for c in elements.columns if c != "_obj"],
-        record_id.alias("id"),
-        F.try_variant_get(obj, "$.name", "string").alias("name"),
-        F.try_variant_get(obj, "$.estimated_diameter.meters.estimated_diameter_min", "double").alias(
-            "est_diameter_min"
-        ),
-        F.try_variant_get(obj, "$.estimated_diameter.meters.estimated_diameter_max", "double").alias(
-            "est_diameter_max"
-        ),
-        F.try_variant_get(obj, "$.is_potentially_hazardous_asteroid", "boolean").alias(
-            "is_potentially_hazardous"
-        ),
-        F.try_to_date(F.try_variant_get(first, "$.close_approach_date", "string"), "yyyy-MM-dd").alias(
-            "close_approach_date"
-        ),
-        decimal_or_null(velocity_text).alias("velocity_kph"),
-        decimal_or_null(distance_text).alias("miss_distance_km"),
-        F.try_variant_get(first, "$.orbiting_body", "string").alias("orbiting_body"),
-        F.when(record_id.isNull(), F.lit("missing_id"))
-        .when(F.coalesce(F.array_size("_approaches"), F.lit(0)) == 0, F.lit("no_approach"))
-        .when(~(is_decimal_text(velocity_text) & is_decimal_text(distance_text)), F.lit("bad_number"))
-        .alias("reason"),
+    texts = evaluate_once(
+        raw,
+        _n_approaches=F.coalesce(F.array_size("_approaches"), F.lit(0)),
+        _date_text=F.try_variant_get(first, "$.close_approach_date", "string"),
+        _velocity_text=F.try_variant_get(first, "$.relative_velocity.kilometers_per_hour", "string"),
+        _distance_text=F.try_variant_get(first, "$.miss_distance.kilometers", "string"),
+        orbiting_body=F.try_variant_get(first, "$.orbiting_body", "string"),
+    ).drop("_approaches")
+    velocity, distance = F.col("_velocity_text"), F.col("_distance_text")
+    reason = (
+        F.when(F.col("id").isNull(), F.lit("missing_id"))
+        .when(F.col("_n_approaches") == 0, F.lit("no_approach"))
+        .when(~(is_decimal_text(velocity) & is_decimal_text(distance)), F.lit("bad_number"))
+    )
+    context = [c for c in elements.columns if c != "_obj"]
+    return texts.select(
+        *context,
+        "id",
+        "name",
+        "est_diameter_min",
+        "est_diameter_max",
+        "is_potentially_hazardous",
+        F.try_to_date("_date_text", "yyyy-MM-dd").alias("close_approach_date"),
+        decimal_or_null(velocity).alias("velocity_kph"),
+        decimal_or_null(distance).alias("miss_distance_km"),
+        "orbiting_body",
+        reason.alias("reason"),
     )
-    return with_fields
 
 
 def browse_documents(responses: DataFrame) -> DataFrame:
     """Landed catalogue rows with ``objects`` (``array<variant>``), page
     metadata and ``response_reason`` (NULL for a usable page)."""
-    parsed = responses.withColumn("_doc", F.try_parse_json("body"))
+    parsed = evaluate_once(responses, _doc=F.try_parse_json("body"))
     doc = F.col("_doc")
-    objects = F.try_variant_get(doc, "$.near_earth_objects", "array<variant>")
-    number = whole_number(doc, "$.page.number")
-    total = whole_number(doc, "$.page.total_pages")
+    answered = (F.col("http_status") == 200) & doc.isNotNull()
+    fields = evaluate_once(
+        parsed,
+        is_object=answered & F.col("body").rlike(JSON_OBJECT_START),
+        objects=F.when(answered, F.try_variant_get(doc, "$.near_earth_objects", "array<variant>")),
+        page_number=F.when(answered, whole_number(doc, "$.page.number")),
+        total_pages=F.when(answered, whole_number(doc, "$.page.total_pages")),
+        total_elements=F.when(answered, whole_number(doc, "$.page.total_elements")),
+    )
     reason = _response_reason(F.col("http_status"), F.col("body"), doc)
     reason = (
         F.when(reason.isNotNull(), reason)
-        .when(objects.isNull(), F.lit("no_envelope"))
-        .when(number.isNull() | total.isNull(), F.lit("no_page"))
-    )
-    answered = (F.col("http_status") == 200) & doc.isNotNull()
-    return (
-        parsed.withColumn("is_object", answered & F.col("body").rlike(JSON_OBJECT_START))
-        .withColumn("objects", F.when(answered, objects))
-        .withColumn("page_number", F.when(answered, number))
-        .withColumn("total_pages", F.when(answered, total))
-        .withColumn("total_elements", F.when(answered, whole_number(doc, "$.page.total_elements")))
-        .withColumn("response_reason", reason)
-        .drop("_doc", "body")
+        .when(F.col("objects").isNull(), F.lit("no_envelope"))
+        .when(F.col("page_number").isNull() | F.col("total_pages").isNull(), F.lit("no_page"))
     )
+    return fields.withColumn("response_reason", reason).drop("_doc", "body")
 
 
 def browse_elements(documents: DataFrame) -> DataFrame:
@@ -147,27 +168,18 @@ def browse_elements(documents: DataFrame) -> DataFrame:
         .drop("objects")
     )
     obj = F.col("_obj")
-    record_id = F.try_variant_get(obj, "$.id", "string")
-    approaches = F.try_variant_get(obj, "$.close_approach_data", "array<variant>")
-    keep = [c for c in elements.columns if c != "_obj"]
-    return elements.select(
-        *keep,
-        F.col("page_number").alias("page"),
-        record_id.alias("id"),
-        F.try_variant_get(obj, "$.name", "string").alias("name"),
-        F.try_variant_get(obj, "$.absolute_magnitude_h", "double").alias("absolute_magnitude_h"),
-        F.try_variant_get(obj, "$.is_potentially_hazardous_asteroid", "boolean").alias(
-            "is_potentially_hazardous"
-        ),
-        F.try_variant_get(obj, "$.estimated_diameter.meters.estimated_diameter_min", "double").alias(
-            "est_diameter_min"
-        ),
-        F.try_variant_get(obj, "$.estimated_diameter.meters.estimated_diameter_max", "double").alias(
-            "est_diameter_max"
-        ),
-        F.array_size(approaches).cast("bigint").alias("n_close_approaches"),
-        approaches.alias("approaches"),
-        F.when(record_id.isNull(), F.lit("missing_id"))
-        .when(approaches.isNull(), F.lit("no_approach_array"))
-        .alias("reason"),
+    fields = evaluate_once(
+        elements,
+        page=F.col("page_number"),
+        id=F.try_variant_get(obj, "$.id", "string"),
+        name=F.try_variant_get(obj, "$.name", "string"),
+        absolute_magnitude_h=F.try_variant_get(obj, "$.absolute_magnitude_h", "double"),
+        is_potentially_hazardous=F.try_variant_get(obj, "$.is_potentially_hazardous_asteroid", "boolean"),
+        est_diameter_min=F.try_variant_get(obj, "$.estimated_diameter.meters.estimated_diameter_min", "double"),
+        est_diameter_max=F.try_variant_get(obj, "$.estimated_diameter.meters.estimated_diameter_max", "double"),
+        approaches=F.try_variant_get(obj, "$.close_approach_data", "array<variant>"),
+    ).drop("_obj")
+    return fields.withColumn("n_close_approaches", F.array_size("approaches").cast("bigint")).withColumn(
+        "reason",
+        F.when(F.col("id").isNull(), F.lit("missing_id")).when(F.col("approaches").isNull(), F.lit("no_approach_array")),
     )

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitload import schemas
+from orbitload.sources.landed import spread
+
+LANDING = ("feed_responses", "browse_responses")
 
 SCHEMAS = {
     "feed_responses": schemas.FEED_RESPONSES,
@@ -30,7 +33,8 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         schema = SCHEMAS.get(name)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        frame = reader.parquet(self.path(name))
+        return spread(frame) if name in LANDING else frame
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

@@ -23,12 +23,26 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it arrives in fewer splits than cores.
+
+    Parsing bodies is the heavy step and runs where the rows are; a landing
+    table of a few unsplittable files would otherwise be parsed by a few
+    tasks. A landing table of many files already yields enough splits and is
+    left as it is, so raw bodies are shuffled only when that buys parallelism.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
+
+
 def read_feed_responses(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.FEED_RESPONSES)
+    return spread(read_table(spark, path, schemas.FEED_RESPONSES))
 
 
 def read_browse_responses(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.BROWSE_RESPONSES)
+    return spread(read_table(spark, path, schemas.BROWSE_RESPONSES))
 
 
 def source_date_range(feed_responses: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
