@@ -223,3 +223,113 @@ def validate_browse(responses):
         if why:
             out.append((r["response_id"], pos, why))
     return out
+
+
+# Load rules, answer by answer in landed order.
+
+DAILY = ["id", "date", "name", "est_diameter_min", "est_diameter_max", "is_potentially_hazardous",
+         "close_approach_date", "velocity_kph", "miss_distance_km", "orbiting_body"]
+HISTORY_START = dt.date(2015, 9, 7)
+
+
+def mode_value(params):
+    values = {p["param_value"] for p in params if p["param_name"] == "EXECUTION_MODE"}
+    assert len(values) == 1
+    return values.pop()
+
+
+def start_day(params, ledger, lookback=0):
+    value = mode_value(params)
+    if value is not None and value.upper() == "FULL":
+        return HISTORY_START
+    ends = [r["run_end_ts"] for r in ledger
+            if r["run_name"] == "NEO_DAILY_LOAD" and r["run_status"] == "SUCCESS" and r["run_end_ts"] is not None]
+    return max(ends).date() + dt.timedelta(days=1 - lookback)
+
+
+def refresh_day(params):
+    for p in params:
+        if p["param_name"] == "s_full_refresh_date_ts" and p["param_value"]:
+            for fmt in ("%Y-%m-%d %H:%M:%S", "%Y-%m-%d"):
+                try:
+                    return dt.datetime.strptime(p["param_value"], fmt).date()
+                except ValueError:
+                    pass
+    return HISTORY_START
+
+
+def load_feed(feed, staged, start, today, stop_on_problem):
+    """Rows a feed load writes (daily columns only)."""
+    scope = [r for r in distinct_by_id(feed)
+             if r["window_start"] >= start and (today is None or r["window_end"] <= today)]
+    scope.sort(key=lambda r: (r["landed_at"], r["response_id"]))
+    elements = {}
+    for r, day, pos, rec, why in feed_elements(scope):
+        elements.setdefault(r["response_id"], []).append((rec, why))
+    staged_keys = {(s["id"], s["date"]) for s in staged}
+    carried, out = set(), []
+    for r in scope:
+        reason, _ = feed_response_reason(r)
+        items = elements.get(r["response_id"], [])
+        if stop_on_problem and (reason or any(why for _, why in items)):
+            break
+        if reason:
+            continue
+        keys = set()
+        for rec, why in items:
+            if why:
+                continue
+            key = (rec["id"], rec["date"])
+            keys.add(key)
+            if key not in staged_keys and key not in carried:
+                out.append(tuple(rec[c] for c in DAILY))
+        carried |= keys
+    return out
+
+
+def rebuild(feed):
+    rows = load_feed(feed, [], dt.date.min, None, False)
+    return rows
+
+
+def catalogue_load(browse, staged, params, ledger, max_pages=3):
+    value = mode_value(params)
+    ok = any(r["run_name"] == "NEO_LEGACY_LOAD" and r["run_status"] == "SUCCESS" and r["run_end_ts"] is not None
+             for r in ledger)
+    start = len(staged) // 100 if (value is not None and value.upper() == "DELTA" and ok) else 0
+    usable = []
+    for r in distinct_by_id(browse):
+        reason, doc = browse_response_reason(r)
+        if not reason:
+            usable.append((r, doc))
+    if usable:
+        r, doc = max(usable, key=lambda x: (x[0]["landed_at"], x[0]["response_id"]))
+        total = _whole(doc["page"]["total_pages"])
+    else:
+        total = 0
+    last = min(start + max_pages - 1, total - 1)
+    chosen = {}
+    for r, doc in usable:
+        k = r["page_requested"]
+        if start <= k <= last and (k not in chosen or (r["landed_at"], r["response_id"]) > (chosen[k][0]["landed_at"], chosen[k][0]["response_id"])):
+            chosen[k] = (r, doc)
+    if len(chosen) < last - start + 1:
+        return None
+    staged_ids = {s["id"] for s in staged}
+    seen, out = set(), []
+    for k in range(start, last + 1):
+        r, doc = chosen[k]
+        page_ids = set()
+        for pos, o in enumerate(doc["near_earth_objects"]):
+            rid = _text(_get(o, "id"))
+            cad = _get(o, "close_approach_data")
+            if rid is None or not isinstance(cad, list):
+                return None
+            page_ids.add(rid)
+            if rid not in staged_ids and rid not in seen:
+                out.append((rid, _text(_get(o, "name")), _num(_get(o, "absolute_magnitude_h")),
+                            _bool(_get(o, "is_potentially_hazardous_asteroid")),
+                            _num(_get(o, "estimated_diameter", "meters", "estimated_diameter_min")),
+                            _num(_get(o, "estimated_diameter", "meters", "estimated_diameter_max")), len(cad)))
+        seen |= page_ids
+    return out
