@@ -29,15 +29,15 @@ def build_session(master: str | None = None, app_name: str = "orbitload", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is set to a shared file system. Only where it is unset
-    (a local session, as in tests) a fresh local folder is made and set.
+    On a cluster this must be set to a shared file system; a job refuses to
+    run without it rather than write to one machine's disk. Only a local
+    session without the setting (as in tests) gets a fresh local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="orbitload-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root

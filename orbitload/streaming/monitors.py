@@ -59,7 +59,10 @@ def fetch_health(responses: DataFrame) -> DataFrame:
     return (
         responses.select("response_id", "requested_at", "landed_at", "http_status")
         .dropDuplicates(["response_id"])
-        .groupBy(F.date_trunc("hour", "requested_at").alias("hour"), status_class(F.col("http_status")).alias("status_class"))
+        .groupBy(
+            F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("hour"),
+            status_class(F.col("http_status")).alias("status_class"),
+        )
         .agg(F.count(F.lit(1)).alias("n_responses"), F.sum(late.cast("bigint")).alias("n_late"))
         .select("hour", "status_class", "n_responses", F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"))
     )
