@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from orbitload.functions.time import micros_between
 from orbitload.operators.control import plan_ranges
 from orbitload.operators.flatten import browse_records, usable_browse_pages, usable_feed_answers
-from orbitload.operators.parse import feed_documents
+from orbitload.operators.parse import evaluate_once, feed_documents
+from orbitload.functions import whole_number
 
 
 def covered_days(feed_responses: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
@@ -145,3 +146,28 @@ def catalog_page_gaps(spark: SparkSession, browse_responses: DataFrame) -> DataF
     total = catalogue_total_pages(usable)
     pages = spark.range(total).select(F.col("id").alias("page"))
     return pages.join(usable.select(F.col("page_requested").alias("page")), "page", "left_anti")
+
+
+def element_count_check(feed_responses: DataFrame) -> DataFrame:
+    """Usable feed answers whose declared ``element_count`` differs from the
+    number of objects their day map actually holds (a sign of a cut or
+    mangled answer that still parses). A missing or non-whole count differs.
+    """
+    parsed = evaluate_once(feed_responses, _doc=F.try_parse_json("body"))
+    declared = evaluate_once(parsed, element_count=whole_number(F.col("_doc"), "$.element_count")).drop("_doc")
+    documents = feed_documents(declared)
+    counted = documents.where(F.col("response_reason").isNull()).select(
+        "response_id",
+        "element_count",
+        F.aggregate(
+            F.map_values("days"),
+            F.lit(0).cast("bigint"),
+            lambda acc, v: acc + F.coalesce(F.array_size(F.try_variant_get(v, "$", "array<variant>")), F.lit(0)),
+        ).alias("n_objects"),
+    )
+    return (
+        counted.dropDuplicates(["response_id"])
+        .where(~F.col("element_count").eqNullSafe(F.col("n_objects")))
+        .select("response_id", "element_count", "n_objects",
+                (F.col("n_objects") - F.col("element_count")).alias("difference"))
+    )

@@ -199,6 +199,10 @@ def response_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.response_status_daily(t.feed_responses, t.browse_responses)
 
 
+def element_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.element_count_check(_t(spark, data_dir).feed_responses)
+
+
 def catalog_page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.catalog_page_overlap(_t(spark, data_dir).browse_responses)
 
@@ -217,6 +221,10 @@ def approx_velocity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_velocity_quantiles(_t(spark, data_dir).stg_neo_daily)
 
 
+def hazard_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hazard_watchlist(_t(spark, data_dir).stg_neo_daily)
+
+
 def daily_hazard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_hazard_summary(_t(spark, data_dir).stg_neo_daily)
 

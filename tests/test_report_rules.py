@@ -255,3 +255,15 @@ def test_approximate_reports_within_tolerance(spark, folder):
             rank = sum(1 for x in values if x <= v)
             exact = next(x for x in values if sum(1 for y in values if y <= x) >= q * n)
             assert abs(rank - q * n) <= 0.01 * n or abs(v - exact) <= 0.05 * abs(exact)
+
+
+def test_element_count_check(spark, folder):
+    feed = brute.rows(TableFolder(spark, folder).path("feed_responses"))
+    expected = []
+    for r in usable_feed(feed):
+        doc, _ = brute.parse(r["body"])
+        declared = brute._whole(doc.get("element_count"))
+        n = sum(len(v) for v in doc["near_earth_objects"].values() if isinstance(v, list))
+        if declared != n:
+            expected.append((r["response_id"], declared, n, None if declared is None else n - declared))
+    assert_same_rows(collect(reports.element_count_check(spark, folder)), expected)
