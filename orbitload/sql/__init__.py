@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some report jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some report jobs return.
 
 Each ``.sql`` file beside this module is named for the job it states; the
 tests run it over the same Parquet tables and compare with the Spark job.
