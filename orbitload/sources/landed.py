@@ -1,6 +1,7 @@
 """Reading landed service answers with declared schemas.
 
-The landing tables replace a loop of one HTTP request per date window: answers are fetched (see :mod:`orbitload.sources.fetch`) and landed once,
+The landing tables replace a loop of one HTTP request per date window:
+answers are fetched (see :mod:`orbitload.sources.fetch`) and landed once,
 then every load and report scans them. Filters on the window or page columns
 reach the Parquet scan as pushed filters.
 """
