@@ -90,10 +90,36 @@ def before(limit) -> F.Column:
     return (F.col("landed_at") < landed) | ((F.col("landed_at") == landed) & (F.col("response_id") < response))
 
 
-def new_daily_rows(records: DataFrame, staged: DataFrame, run_id: str, run_start: dt.datetime) -> DataFrame:
-    """Valid records to append: first-landed per key, not yet staged, stamped."""
+def date_bounds(records: DataFrame):
+    """Smallest and largest ``date`` of a batch (one small aggregate), or None."""
+    row = records.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    return None if row is None or row["lo"] is None else (row["lo"], row["hi"])
+
+
+def staged_in(staged: DataFrame, bounds) -> DataFrame:
+    """Staged rows that can share a key with a batch dated within ``bounds``.
+
+    The range becomes a pushed Parquet filter, so staged files and row groups
+    of other dates are skipped instead of scanning every staged key (dynamic
+    partition pruning does not apply to anti-joins). NULL dates are kept, as a
+    NULL date matches a NULL date.
+    """
+    if bounds is None:
+        return staged.where(F.col("date").isNull())
+    lo, hi = bounds
+    return staged.where(F.col("date").between(F.lit(lo), F.lit(hi)) | F.col("date").isNull())
+
+
+def new_daily_rows(records: DataFrame, staged: DataFrame, run_id: str, run_start: dt.datetime, bounds="scan") -> DataFrame:
+    """Valid records to append: first-landed per key, not yet staged, stamped.
+
+    ``bounds`` are the batch's date bounds (see :func:`date_bounds`); by
+    default they are computed here.
+    """
+    if bounds == "scan":
+        bounds = date_bounds(records)
     firsts = first_landed_wins(records, KEYS)
-    fresh = anti_join(firsts, staged, KEYS, null_safe=True)
+    fresh = anti_join(firsts, staged_in(staged, bounds), KEYS, null_safe=True)
     return stamp_lineage(fresh.select(*schemas.DAILY_COLUMNS), run_id, schemas.DAILY_LOAD, run_start)
 
 
