@@ -141,15 +141,16 @@ def _slices(parsed: DataFrame, n: int):
 
 
 def _slice_filter(bound):
+    """Rows landed in ``(lo, hi]``; an open end is unbounded."""
     if bound is None:
         return F.lit(True)
     lo, hi = bound
     t = F.unix_micros(F.col("landed_at").cast("timestamp"))
     cond = F.lit(True)
     if lo is not None:
-        cond = cond & (t >= F.lit(int(lo)))
+        cond = cond & (t > F.lit(int(lo)))
     if hi is not None:
-        cond = cond & (t < F.lit(int(hi)))
+        cond = cond & (t <= F.lit(int(hi)))
     return cond
 
 
@@ -202,11 +203,15 @@ def _write(store, parsed, run_id, run_start, on_problem, slices, after_slice) ->
         store.append("feed_quarantine", problems_of(parsed, run_id))
     records = parsed.where(F.col("reason").isNull() & F.col("position").isNotNull())
     written = 0
-    for number, bound in enumerate(_slices(records, slices)):
-        batch = new_daily_rows(records.where(_slice_filter(bound)), store.read("stg_neo_daily"), run_id, run_start)
-        written += append_counted(store, "stg_neo_daily", batch)
-        if after_slice is not None:
-            after_slice(number)
+    try:
+        for number, bound in enumerate(_slices(records, slices)):
+            batch = new_daily_rows(records.where(_slice_filter(bound)), store.read("stg_neo_daily"), run_id, run_start)
+            written += append_counted(store, "stg_neo_daily", batch)
+            if after_slice is not None:
+                after_slice(number)
+    except Exception as error:
+        # Slices committed before the failure stay written and are counted.
+        raise PartialFailure(f"{type(error).__name__}: {error}", written) from error
     if stop_at is not None:
         raise PartialFailure(
             f"RejectedAnswer: feed answer {stop_at[1]} landed at {stop_at[0]} failed validation", written

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from orbitload import schemas
 from orbitload.operators.audit import compact_stg_daily
-from orbitload.operators.control import distinct_closures, merge_closures, promote_mode, resolve_mode
+from orbitload.operators.control import ControlError, distinct_closures, merge_closures, promote_mode, resolve_mode
 from orbitload.plans.catalog_load import load_catalog
 from orbitload.plans.feed_load import load_feed
 from orbitload.plans.runs import LoadFailed, RunResult, utc_now
@@ -31,7 +31,10 @@ def nightly_load(
     Raises :class:`LoadFailed` after logging when a load failed; its
     ``results`` lists the loads that ran.
     """
-    mode = resolve_mode(store.read("load_params"))
+    try:
+        was_full = resolve_mode(store.read("load_params")).is_full
+    except ControlError:
+        was_full = False  # the feed load logs this failure itself
     feed = load_feed(store, feed_responses, feed_run[0], feed_run[1], today, on_problem="stop", clock=clock)
     results = [feed]
     if not feed.succeeded:
@@ -40,7 +43,7 @@ def nightly_load(
     results.append(catalogue)
     if not catalogue.succeeded:
         raise LoadFailed(f"catalogue load failed: {catalogue.error}", results)
-    if mode.is_full:
+    if was_full:
         store.set_params(promote_mode(store.read("load_params"), True))
     return results
 

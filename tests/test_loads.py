@@ -121,6 +121,7 @@ def test_delta_scope_and_restart_law(spark):
     wh = warehouse(spark, mode="DELTA", ledger=[last])
     first = feed_load.load_feed(wh, landed_feed(spark), "k1", START, TODAY, on_problem="quarantine", slices=2, after_slice=crash)
     assert first.run_status == "FAILED"
+    assert ledger_row(wh, "k1").records_inserted == sum(staged_keys(wh, "k1").values()) > 0
     second = feed_load.load_feed(wh, landed_feed(spark), "k2", START, TODAY, on_problem="quarantine")
     assert second.succeeded
     assert staged_keys(wh, "k1") + staged_keys(wh, "k2") == expected
@@ -176,3 +177,13 @@ def test_compact_replaces_staging_once_complete(spark):
     wh = warehouse(spark, staged=rows)
     compacted = nightly.compact_staging(wh).collect()
     assert sorted((r.id or "", r.name or "") for r in compacted) == [("", "n"), ("a", "old")]
+
+
+def test_nightly_logs_a_missing_mode(spark):
+    pages = spark.createDataFrame([browse(1, 0, ["a"], total=1)], schemas.BROWSE_RESPONSES)
+    wh = warehouse(spark)
+    wh.replace("load_params", spark.createDataFrame([("execution_mode", "FULL")], schemas.LOAD_PARAMS))
+    with pytest.raises(LoadFailed):
+        nightly.nightly_load(wh, landed_feed(spark), pages, ("f1", START), ("c1", START), TODAY)
+    row = ledger_row(wh, "f1")
+    assert row.run_status == "FAILED" and "EXECUTION_MODE" in row.run_message
