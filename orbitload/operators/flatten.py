@@ -1,8 +1,11 @@
 """Flattening and validation of landed answers, repeated landings removed.
 
 A landed answer may repeat exactly (it landed twice); copies share their
-``response_id``. Copies are removed *after* parsing, on the small parsed rows
-keyed by ``(response_id, day, position)``, so raw bodies are never shuffled.
+``response_id``. Copies are removed *after* parsing, on the small parsed rows,
+so raw bodies are never shuffled. Parsed rows carry ``(response_id, day,
+position)``, so ``distinct`` removes exactly the copies; it runs as a hash
+aggregate (partial before the shuffle), where ``dropDuplicates`` on a key
+subset would sort to keep the other string columns.
 """
 
 from __future__ import annotations
@@ -30,9 +33,7 @@ def feed_records(responses: DataFrame, valid_only: bool = True) -> DataFrame:
     the ten daily fields and ``reason``. With ``valid_only`` only valid
     records are kept.
     """
-    elements = feed_elements(feed_documents(responses)).dropDuplicates(
-        ["response_id", "day", "position"]
-    )
+    elements = feed_elements(feed_documents(responses)).distinct()
     if valid_only:
         elements = elements.where(F.col("reason").isNull())
     return elements
@@ -57,13 +58,13 @@ def validate_feed_responses(responses: DataFrame) -> DataFrame:
             F.lit(None).cast("int").alias("position"),
             F.col("response_reason").alias("reason"),
         )
-        .dropDuplicates(["response_id"])
+        .distinct()
     )
     bad_records = (
         feed_elements(documents)
         .where(F.col("reason").isNotNull())
         .select("response_id", "day", "date", F.col("position").cast("int"), "reason")
-        .dropDuplicates(["response_id", "day", "position"])
+        .distinct()
         .drop("day")
     )
     return bad_answers.unionByName(bad_records)
@@ -80,16 +81,15 @@ def explode_day_map(responses: DataFrame) -> DataFrame:
             F.coalesce(F.array_size("objects"), F.lit(0)).cast("bigint").alias("n_objects"),
             F.col("date").between(F.col("window_start"), F.col("window_end")).alias("in_window"),
         )
-        .dropDuplicates(["response_id", "day"])
+        .distinct()
         .drop("day")
     )
 
 
 def browse_records(responses: DataFrame, valid_only: bool = True) -> DataFrame:
-    """Parsed catalogue objects of usable pages, one row per landed object."""
-    elements = browse_elements(browse_documents(responses)).dropDuplicates(
-        ["response_id", "position"]
-    )
+    """Parsed catalogue objects of usable pages, one row per landed object
+    (without the raw approach arrays; see ``browse_elements`` for those)."""
+    elements = browse_elements(browse_documents(responses)).drop("approaches").distinct()
     if valid_only:
         elements = elements.where(F.col("reason").isNull())
     return elements
@@ -106,13 +106,13 @@ def validate_browse_responses(responses: DataFrame) -> DataFrame:
     bad_pages = (
         documents.where(F.col("response_reason").isNotNull())
         .select("response_id", F.lit(None).cast("int").alias("position"), F.col("response_reason").alias("reason"))
-        .dropDuplicates(["response_id"])
+        .distinct()
     )
     bad_objects = (
         browse_elements(documents)
         .where(F.col("reason").isNotNull())
         .select("response_id", F.col("position").cast("int"), "reason")
-        .dropDuplicates(["response_id", "position"])
+        .distinct()
     )
     return bad_pages.unionByName(bad_objects)
 
@@ -132,7 +132,7 @@ def page_metadata(responses: DataFrame) -> DataFrame:
             F.array_size("objects").cast("bigint").alias("n_objects"),
             (F.col("page_number") == F.col("page_requested")).alias("matches"),
         )
-        .dropDuplicates(["response_id"])
+        .distinct()
     )
 
 
@@ -142,7 +142,7 @@ def usable_browse_pages(responses: DataFrame) -> DataFrame:
         browse_documents(responses)
         .where(F.col("response_reason").isNull())
         .select(*RESPONSE_CONTEXT, "page_requested", "page_number", "total_pages")
-        .dropDuplicates(["response_id"])
+        .distinct()
     )
 
 
@@ -152,5 +152,5 @@ def usable_feed_answers(responses: DataFrame) -> DataFrame:
         feed_documents(responses)
         .where(F.col("response_reason").isNull())
         .select(*RESPONSE_CONTEXT, "window_start", "window_end")
-        .dropDuplicates(["response_id"])
+        .distinct()
     )

@@ -101,7 +101,7 @@ def _landing_meta(frame: DataFrame, source: str) -> DataFrame:
         "landed_at",
         "http_status",
         F.coalesce(F.char_length("body"), F.lit(0)).cast("bigint").alias("body_chars"),
-    ).dropDuplicates(["source", "response_id"])
+    ).distinct()
 
 
 def late_landings(feed_responses: DataFrame, browse_responses: DataFrame, threshold: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
@@ -166,7 +166,7 @@ def element_count_check(feed_responses: DataFrame) -> DataFrame:
         ).alias("n_objects"),
     )
     return (
-        counted.dropDuplicates(["response_id"])
+        counted.distinct()
         .where(~F.col("element_count").eqNullSafe(F.col("n_objects")))
         .select("response_id", "element_count", "n_objects",
                 (F.col("n_objects") - F.col("element_count")).alias("difference"))

@@ -65,8 +65,8 @@ def parsed_elements(responses: DataFrame) -> DataFrame:
         "response_id", "landed_at", "run_id", "day", F.col("position").cast("int"), "reason",
         *schemas.DAILY_COLUMNS,
     )
-    rows = elements.unionByName(bad_answers, allowMissingColumns=True)
-    return rows.dropDuplicates(["response_id", "day", "position"])
+    # Copies of an answer give identical parsed rows; distinct removes them.
+    return elements.unionByName(bad_answers, allowMissingColumns=True).distinct()
 
 
 def problems_of(parsed: DataFrame, run_id: str) -> DataFrame:
