@@ -124,10 +124,17 @@ def new_daily_rows(records: DataFrame, staged: DataFrame, run_id: str, run_start
 
 
 def append_counted(store: TableStore, table: str, rows: DataFrame) -> int:
-    """Append ``rows`` in one write job and return how many were written."""
+    """Append ``rows`` in one write job and return how many were written.
+
+    The count is observed on the write itself; a write path that reports no
+    observation is an error rather than a silent 0.
+    """
     observation = Observation()
     store.append(table, rows.observe(observation, F.count(F.lit(1)).alias("n")))
-    return int(observation.get.get("n", 0))
+    observed = observation.get
+    if "n" not in observed:
+        raise RuntimeError(f"the append to {table} reported no row count")
+    return int(observed["n"])
 
 
 def _slices(parsed: DataFrame, n: int):
