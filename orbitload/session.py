@@ -7,12 +7,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for naive timestamps, AQE for
-# runtime re-planning (partition coalescing and skewed-join splitting).
+# runtime re-planning (partition coalescing and skewed-join splitting), and
+# RocksDB for streaming state, which grows with the number of landed answers.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
