@@ -5,7 +5,6 @@ from orbitload.functions.columns import (
     MESSAGE_LIMIT,
     decimal_or_null,
     is_decimal_text,
-    null_safe_equal,
     truncate_message,
     whole_number,
 )
@@ -17,7 +16,6 @@ __all__ = [
     "day_windows",
     "decimal_or_null",
     "is_decimal_text",
-    "null_safe_equal",
     "tile_windows",
     "truncate_message",
     "whole_number",

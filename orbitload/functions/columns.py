@@ -28,20 +28,6 @@ def truncate_message(message: Column, limit: int = MESSAGE_LIMIT) -> Column:
     return F.substring(message, 1, limit)
 
 
-def null_safe_equal(left, right, columns) -> Column:
-    """Join condition equating ``columns`` of two frames, NULL equal to NULL.
-
-    Spark plans ``<=>`` on equi-join keys as a hash or sort-merge join on
-    ``(coalesce(k, default), isnull(k))``, never as a nested loop.
-    """
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
-
 def whole_number(variant: Column, path: str) -> Column:
     """BIGINT at ``path`` of a variant when it holds a whole JSON number, else NULL.
 

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitload.functions import null_safe_equal
 from orbitload.schemas import LINEAGE_COLUMNS
 
 
@@ -117,7 +116,6 @@ __all__ = [
     "anti_join_single",
     "first_landed_wins",
     "first_page_wins",
-    "null_safe_equal",
     "staged_indicator",
     "stamp_lineage",
 ]

@@ -17,7 +17,6 @@ never in a DataFrame, a landed row or a ledger message.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import time
 import urllib.error
 import urllib.parse
@@ -133,9 +132,3 @@ def total_pages_of(answers: DataFrame) -> int | None:
     row = answers.select(whole_number(F.try_parse_json("body"), "$.page.total_pages").alias("t")).first()
     return None if row is None or row["t"] is None else int(row["t"])
 
-
-def describe(settings: FetchSettings) -> str:
-    """Settings without secrets, for logs."""
-    public = {"url": settings.url, "timeout": settings.timeout, "retries": settings.retries,
-              "concurrency": settings.concurrency}
-    return json.dumps(public)

@@ -11,7 +11,7 @@ from orbitload.plans import feed_load
 from orbitload.session import checkpoint_root
 from orbitload.streaming import loads as stream_loads
 from orbitload.streaming import monitors
-from tests.test_loads import START, TODAY, landed_feed, warehouse
+from tests.test_loads import START, landed_feed, warehouse
 
 
 def landing(spark, frame, order, slices):
