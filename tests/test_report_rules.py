@@ -267,3 +267,40 @@ def test_element_count_check(spark, folder):
         if declared != n:
             expected.append((r["response_id"], declared, n, None if declared is None else n - declared))
     assert_same_rows(collect(reports.element_count_check(spark, folder)), expected)
+
+
+def test_catalogue_anti_join(spark, folder):
+    t = TableFolder(spark, folder)
+    staged = {r["id"] for r in brute.rows(t.path("stg_neo_legacy"))}
+    columns = ["response_id", "page", "id", "name", "absolute_magnitude_h", "is_potentially_hazardous",
+               "est_diameter_min", "est_diameter_max", "n_close_approaches"]
+    expected = [tuple(rec[c] for c in columns) for rec in brute.flatten_browse(brute.rows(t.path("browse_responses")))
+                if rec["id"] not in staged]
+    assert_same_rows(collect(reports.anti_join_single(spark, folder)), expected)
+
+
+def test_close_runs_on_given_tables(spark, folder):
+    import uuid
+
+    from orbitload.plans import nightly
+    from orbitload.sources.tables import Warehouse
+
+    t = TableFolder(spark, folder)
+    ledger = brute.rows(t.path("run_ledger"))
+    closures = {}
+    for c in brute.rows(t.path("run_closures")):
+        closures.setdefault(c["run_id"], set()).add(tuple(sorted(c.items())))
+    assert all(len(v) == 1 for v in closures.values())
+    final = {k: dict(next(iter(v))) for k, v in closures.items()}
+    expected = []
+    for r in ledger:
+        c = final.get(r["run_id"])
+        if c:
+            msg = c["run_message"][:200] if c["run_message"] is not None else None
+            r = {**r, "run_status": c["run_status"], "run_message": msg,
+                 "records_inserted": c["records_inserted"], "run_end_ts": c["run_end_ts"]}
+        expected.append(tuple(r[k] for k in ["run_id", "run_name", "run_status", "run_message", "records_inserted",
+                                             "run_start_ts", "run_end_ts"]))
+    wh = Warehouse(spark, f"c_{uuid.uuid4().hex[:10]}")
+    wh.create("run_ledger", t.run_ledger)
+    assert_same_rows(collect(nightly.close_runs(wh, t.run_closures)), expected)
