@@ -94,8 +94,9 @@ def _answers(plan: DataFrame, settings: FetchSettings, to_params, key_columns, s
 def fetch_feed_windows(plan: DataFrame, run_id: str, settings: FetchSettings) -> DataFrame:
     """Landing rows for every ``(window_start, window_end)`` of ``plan``.
 
-    ``response_id`` is a hash of the run and the window, stable when Spark
-    retries a task.
+    ``response_id`` hashes the run, the window and the request time, so each
+    actual request has its own id and equal ids always mean landed copies
+    (a retried task's rows replace the failed attempt's at commit).
     """
     def to_params(r):
         return {"start_date": r["window_start"].isoformat(), "end_date": r["window_end"].isoformat()}
@@ -105,7 +106,7 @@ def fetch_feed_windows(plan: DataFrame, run_id: str, settings: FetchSettings) ->
     fetched = _answers(plan.select("window_start", "window_end"), settings, to_params,
                        ["window_start", "window_end"], schema)
     return fetched.select(
-        F.xxhash64(F.lit(run_id), "window_start", "window_end").alias("response_id"),
+        F.xxhash64(F.lit(run_id), "window_start", "window_end", "requested_at").alias("response_id"),
         F.lit(run_id).alias("run_id"),
         "window_start", "window_end", "requested_at", "landed_at", "http_status", "body",
     ).select(*schemas.FEED_RESPONSES.fieldNames())
@@ -119,7 +120,7 @@ def fetch_browse_pages(plan: DataFrame, run_id: str, settings: FetchSettings, pa
     schema = "page bigint, requested_at timestamp_ntz, landed_at timestamp_ntz, http_status int, body string"
     fetched = _answers(plan.select("page"), settings, to_params, ["page"], schema)
     return fetched.select(
-        F.xxhash64(F.lit(run_id), "page").alias("response_id"),
+        F.xxhash64(F.lit(run_id), "page", "requested_at").alias("response_id"),
         F.lit(run_id).alias("run_id"),
         F.col("page").alias("page_requested"),
         F.lit(page_size).alias("page_size"),
