@@ -36,11 +36,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     run without it rather than write to one machine's disk. Only a local
     session without the setting (as in tests) gets a fresh local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A Spark Connect client has no SparkContext; the setting must be given.
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return root
+    root = root or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="orbitload-checkpoints-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root

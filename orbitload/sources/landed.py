@@ -31,10 +31,13 @@ def spread(frame: DataFrame) -> DataFrame:
     tasks. A landing table of many files already yields enough splits and is
     left as it is, so raw bodies are shuffled only when that buys parallelism.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
+    try:
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        splits = frame.rdd.getNumPartitions()
+    except Exception:
+        # A Spark Connect session exposes no RDDs; the scan is left as it is.
+        return frame
+    return frame.repartition(cores) if splits < cores else frame
 
 
 def read_feed_responses(spark: SparkSession, path: str) -> DataFrame:
