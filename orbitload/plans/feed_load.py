@@ -53,16 +53,19 @@ def parsed_elements(responses: DataFrame) -> DataFrame:
     """All elements of the answers plus one row per rejected answer.
 
     Rejected answers appear with NULL ``position`` and their answer-level
-    reason; copies are removed on the parsed rows.
+    reason; copies are removed on the parsed rows. Every row carries its
+    answer's window, so the result can be stored once and scoped later
+    (see :mod:`orbitload.plans.refine`).
     """
     documents = feed_documents(responses)
+    context = ["response_id", "landed_at", "run_id", "window_start", "window_end"]
     bad_answers = documents.where(F.col("response_reason").isNotNull()).select(
-        "response_id", "landed_at", F.lit(None).cast("string").alias("day"),
+        *context, F.lit(None).cast("string").alias("day"),
         F.lit(None).cast("date").alias("date"), F.lit(None).cast("int").alias("position"),
         F.col("response_reason").alias("reason"),
     )
     elements = feed_elements(documents).select(
-        "response_id", "landed_at", "run_id", "day", F.col("position").cast("int"), "reason",
+        *context, "day", F.col("position").cast("int"), "reason",
         *schemas.DAILY_COLUMNS,
     )
     # Copies of an answer give identical parsed rows; distinct removes them.
@@ -163,7 +166,7 @@ def _slice_filter(bound):
 
 def load_feed(
     store: TableStore,
-    feed_responses: DataFrame,
+    feed_responses: DataFrame | None,
     run_id: str,
     run_start: dt.datetime,
     today: dt.date | None,
@@ -173,6 +176,7 @@ def load_feed(
     slices: int = 1,
     after_slice: Callable[[int], None] | None = None,
     clock: Callable[[], dt.datetime] = utc_now,
+    refined: DataFrame | None = None,
 ) -> RunResult:
     """Run one logged feed load into ``stg_neo_daily``.
 
@@ -181,6 +185,8 @@ def load_feed(
     ``"quarantine"`` sets problems aside in ``feed_quarantine`` and goes on.
     ``refresh`` forces a full load from the ``s_full_refresh_date_ts``
     parameter. ``today=None`` takes every landed answer from the start day on.
+    ``refined`` replaces ``feed_responses`` with answers parsed earlier by
+    :func:`orbitload.plans.refine.refine_feed`, so no body is parsed again.
     """
     if on_problem not in ("stop", "quarantine"):
         raise ValueError(f"unknown on_problem: {on_problem!r}")
@@ -191,7 +197,10 @@ def load_feed(
             start = refresh_start(params)
         else:
             start = resolve_start(resolve_mode(params), store.read("run_ledger"), lookback_days)
-        parsed = parsed_elements(in_scope(feed_responses, start, today)).persist(StorageLevel.MEMORY_AND_DISK)
+        if refined is not None:
+            parsed = in_scope(refined, start, today).persist(StorageLevel.MEMORY_AND_DISK)
+        else:
+            parsed = parsed_elements(in_scope(feed_responses, start, today)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return _write(store, parsed, run_id, run_start, on_problem, slices, after_slice)
         finally:

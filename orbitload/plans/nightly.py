@@ -24,9 +24,12 @@ def nightly_load(
     catalogue_run: tuple[str, dt.datetime],
     today: dt.date,
     clock: Callable[[], dt.datetime] = utc_now,
+    refined: DataFrame | None = None,
 ) -> list[RunResult]:
     """Feed load, then (only if it succeeded) catalogue load, then promotion of
     a FULL mode to DELTA when both succeeded. Each load is logged in the ledger.
+    ``refined`` lets the feed load read answers parsed earlier (see
+    :mod:`orbitload.plans.refine`) instead of ``feed_responses``.
 
     Raises :class:`LoadFailed` after logging when a load failed; its
     ``results`` lists the loads that ran.
@@ -35,7 +38,8 @@ def nightly_load(
         was_full = resolve_mode(store.read("load_params")).is_full
     except ControlError:
         was_full = False  # the feed load logs this failure itself
-    feed = load_feed(store, feed_responses, feed_run[0], feed_run[1], today, on_problem="stop", clock=clock)
+    feed = load_feed(store, feed_responses, feed_run[0], feed_run[1], today, on_problem="stop", clock=clock,
+                     refined=refined)
     results = [feed]
     if not feed.succeeded:
         raise LoadFailed(f"feed load failed: {feed.error}", results)

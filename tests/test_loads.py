@@ -187,3 +187,16 @@ def test_nightly_logs_a_missing_mode(spark):
         nightly.nightly_load(wh, landed_feed(spark), pages, ("f1", START), ("c1", START), TODAY)
     row = ledger_row(wh, "f1")
     assert row.run_status == "FAILED" and "EXECUTION_MODE" in row.run_message
+
+
+def test_load_from_refined_answers_equals_load_from_raw(spark):
+    from orbitload.plans import refine
+
+    raw = warehouse(spark)
+    feed_load.load_feed(raw, landed_feed(spark, bad_middle=True), "raw", START, TODAY, on_problem="quarantine")
+    wh = warehouse(spark)
+    assert refine.refine_feed(wh, landed_feed(spark, bad_middle=True)) == 5
+    assert refine.refine_feed(wh, landed_feed(spark, bad_middle=True)) == 0
+    feed_load.load_feed(wh, None, "ref", START, TODAY, on_problem="quarantine", refined=wh.read("feed_elements"))
+    assert staged_keys(wh, "ref") == staged_keys(raw, "raw")
+    assert sorted(r.reason for r in wh.read("feed_quarantine").collect()) == ["bad_number", "http_error"]
