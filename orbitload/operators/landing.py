@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orbitload.functions.time import micros_between
 from orbitload.operators.control import plan_ranges
 from orbitload.operators.flatten import browse_records, usable_browse_pages, usable_feed_answers
-from orbitload.operators.parse import evaluate_once, feed_documents
+from orbitload.operators.parse import feed_documents
 from orbitload.functions import whole_number
 
 
@@ -153,9 +153,7 @@ def element_count_check(feed_responses: DataFrame) -> DataFrame:
     number of objects their day map actually holds (a sign of a cut or
     mangled answer that still parses). A missing or non-whole count differs.
     """
-    parsed = evaluate_once(feed_responses, _doc=F.try_parse_json("body"))
-    declared = evaluate_once(parsed, element_count=whole_number(F.col("_doc"), "$.element_count")).drop("_doc")
-    documents = feed_documents(declared)
+    documents = feed_documents(feed_responses, element_count=lambda doc: whole_number(doc, "$.element_count"))
     counted = documents.where(F.col("response_reason").isNull()).select(
         "response_id",
         "element_count",

@@ -43,11 +43,13 @@ def _response_reason(status: Column, body: Column, doc: Column) -> Column:
     )
 
 
-def feed_documents(responses: DataFrame) -> DataFrame:
+def feed_documents(responses: DataFrame, **extra) -> DataFrame:
     """Landed feed rows with ``days`` (the day map) and ``response_reason``.
 
     ``days`` is ``map<string, variant>``; ``response_reason`` is NULL for a
-    usable response. The body column is dropped once parsed.
+    usable response. The body column is dropped once parsed. ``extra`` maps
+    column names to functions of the parsed document, evaluated on the same
+    parse.
     """
     parsed = evaluate_once(responses, _doc=F.try_parse_json("body"))
     with_days = evaluate_once(
@@ -56,6 +58,7 @@ def feed_documents(responses: DataFrame) -> DataFrame:
             F.col("http_status") == 200,
             F.try_variant_get("_doc", "$.near_earth_objects", "map<string,variant>"),
         ),
+        **{name: fn(F.col("_doc")) for name, fn in extra.items()},
     )
     reason = _response_reason(F.col("http_status"), F.col("body"), F.col("_doc"))
     reason = F.when(reason.isNotNull(), reason).when(F.col("days").isNull(), F.lit("no_envelope"))
