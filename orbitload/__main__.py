@@ -1,6 +1,6 @@
 """Command line: run the nightly load against a warehouse namespace.
 
-    python -m orbitload nightly --namespace neo --feed PATH --browse PATH [--today YYYY-MM-DD]
+    python -m orbitload nightly --namespace neo --feed PATH --browse PATH [--today YYYY-MM-DD] [--init-mode FULL]
 
 Landed answers are read from the given Parquet paths; staging and control
 tables live in the warehouse namespace (created on first use).
@@ -13,7 +13,11 @@ import datetime as dt
 import sys
 import uuid
 
+from pyspark.sql import functions as F
+
+from orbitload.operators.control import MODE_PARAM
 from orbitload.plans.nightly import ensure_tables, nightly_load
+from orbitload.schemas import LOAD_PARAMS
 from orbitload.plans.runs import LoadFailed, utc_now
 from orbitload.session import build_session
 from orbitload.sources.landed import read_browse_responses, read_feed_responses
@@ -29,11 +33,18 @@ def main(argv: list[str] | None = None) -> int:
     nightly.add_argument("--browse", required=True, help="landed catalogue answers (Parquet)")
     nightly.add_argument("--today", type=dt.date.fromisoformat, default=utc_now().date())
     nightly.add_argument("--warehouse-root", default=None)
+    nightly.add_argument("--init-mode", default=None,
+                         help="store this EXECUTION_MODE (e.g. FULL) if the parameter table has none")
     args = parser.parse_args(argv)
 
     spark = build_session()
     warehouse = Warehouse(spark, args.namespace, args.warehouse_root)
     ensure_tables(warehouse)
+    if args.init_mode is not None:
+        params = warehouse.read("load_params")
+        if params.where(F.col("param_name") == MODE_PARAM).limit(1).count() == 0:
+            row = spark.createDataFrame([(MODE_PARAM, args.init_mode)], LOAD_PARAMS)
+            warehouse.append("load_params", row)
     feed_run = (str(uuid.uuid4()), utc_now())
     catalogue_run = (str(uuid.uuid4()), utc_now())
     try:
