@@ -169,3 +169,34 @@ def element_count_check(feed_responses: DataFrame) -> DataFrame:
         .select("response_id", "element_count", "n_objects",
                 (F.col("n_objects") - F.col("element_count")).alias("difference"))
     )
+
+
+def feed_answer_index(feed_responses: DataFrame) -> DataFrame:
+    """One row per landed feed answer: its landing facts, the answer-level
+    rejection reason (NULL when usable), and counts of days, objects, valid
+    and invalid records. A small table monitors can read instead of bodies."""
+    from orbitload.operators.parse import feed_elements
+
+    documents = feed_documents(feed_responses)
+    answers = documents.select(
+        "response_id", "run_id", "window_start", "window_end", "requested_at", "landed_at", "http_status",
+        F.col("response_reason").alias("reason"),
+        F.size(F.coalesce("days", F.create_map().cast("map<string,variant>"))).cast("bigint").alias("n_days"),
+    ).distinct()
+    counts = (
+        feed_elements(documents)
+        .select("response_id", "day", "position", "reason")
+        .distinct()
+        .groupBy(F.col("response_id").alias("_e_id"))
+        .agg(
+            F.count(F.lit(1)).alias("n_objects"),
+            F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
+            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_invalid"),
+        )
+    )
+    joined = answers.join(counts, answers["response_id"] == counts["_e_id"], "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        *answers.columns,
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("n_objects", "n_valid", "n_invalid")],
+    )

@@ -199,6 +199,10 @@ def response_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.response_status_daily(t.feed_responses, t.browse_responses)
 
 
+def feed_answer_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.feed_answer_index(_t(spark, data_dir).feed_responses)
+
+
 def element_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.element_count_check(_t(spark, data_dir).feed_responses)
 

@@ -304,3 +304,18 @@ def test_close_runs_on_given_tables(spark, folder):
     wh = Warehouse(spark, f"c_{uuid.uuid4().hex[:10]}")
     wh.create("run_ledger", t.run_ledger)
     assert_same_rows(collect(nightly.close_runs(wh, t.run_closures)), expected)
+
+
+def test_feed_answer_index(spark, folder):
+    feed = brute.rows(TableFolder(spark, folder).path("feed_responses"))
+    per = defaultdict(lambda: [0, 0, 0])
+    for r, day, pos, rec, why in brute.feed_elements(feed):
+        per[r["response_id"]][0] += 1
+        per[r["response_id"]][1 if why is None else 2] += 1
+    expected = []
+    for r in brute.distinct_by_id(feed):
+        reason, neo = brute.feed_response_reason(r)
+        n_days = len(neo) if neo is not None and r["http_status"] == 200 else 0
+        expected.append((r["response_id"], r["run_id"], r["window_start"], r["window_end"], r["requested_at"],
+                         r["landed_at"], r["http_status"], reason, n_days, *per[r["response_id"]]))
+    assert_same_rows(collect(reports.feed_answer_index(spark, folder)), expected)
