@@ -25,11 +25,12 @@ def nightly_load(
     today: dt.date,
     clock: Callable[[], dt.datetime] = utc_now,
     refined: DataFrame | None = None,
+    refined_catalogue: tuple[DataFrame, DataFrame] | None = None,
 ) -> list[RunResult]:
     """Feed load, then (only if it succeeded) catalogue load, then promotion of
     a FULL mode to DELTA when both succeeded. Each load is logged in the ledger.
-    ``refined`` lets the feed load read answers parsed earlier (see
-    :mod:`orbitload.plans.refine`) instead of ``feed_responses``.
+    ``refined`` and ``refined_catalogue`` let the loads read answers parsed
+    earlier (see :mod:`orbitload.plans.refine`) instead of raw answers.
 
     Raises :class:`LoadFailed` after logging when a load failed; its
     ``results`` lists the loads that ran.
@@ -43,7 +44,8 @@ def nightly_load(
     results = [feed]
     if not feed.succeeded:
         raise LoadFailed(f"feed load failed: {feed.error}", results)
-    catalogue = load_catalog(store, browse_responses, catalogue_run[0], catalogue_run[1], clock=clock)
+    catalogue = load_catalog(store, browse_responses, catalogue_run[0], catalogue_run[1], clock=clock,
+                             refined=refined_catalogue)
     results.append(catalogue)
     if not catalogue.succeeded:
         raise LoadFailed(f"catalogue load failed: {catalogue.error}", results)
