@@ -1,6 +1,7 @@
 """Command line: run the nightly load against a warehouse namespace.
 
-    python -m orbitload nightly --namespace neo --feed PATH --browse PATH [--today YYYY-MM-DD] [--init-mode FULL]
+    python -m orbitload nightly --namespace neo --feed PATH --browse PATH [--today YYYY-MM-DD]
+        [--init-mode FULL] [--refined]
 
 Landed answers are read from the given Parquet paths; staging and control
 tables live in the warehouse namespace (created on first use).
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orbitload.operators.control import MODE_PARAM
 from orbitload.plans.nightly import ensure_tables, nightly_load
+from orbitload.plans.refine import BROWSE_ANSWERS, BROWSE_OBJECTS, REFINED, refine_browse, refine_feed
 from orbitload.schemas import LOAD_PARAMS
 from orbitload.plans.runs import LoadFailed, utc_now
 from orbitload.session import build_session
@@ -35,9 +37,13 @@ def main(argv: list[str] | None = None) -> int:
     nightly.add_argument("--warehouse-root", default=None)
     nightly.add_argument("--init-mode", default=None,
                          help="store this EXECUTION_MODE (e.g. FULL) if the parameter table has none")
+    nightly.add_argument("--metastore", default=None,
+                         help="folder of a persistent table catalog, so later runs find the tables again")
+    nightly.add_argument("--refined", action="store_true",
+                         help="parse newly landed answers once into refined tables and load from those")
     args = parser.parse_args(argv)
 
-    spark = build_session()
+    spark = build_session(metastore=args.metastore)
     warehouse = Warehouse(spark, args.namespace, args.warehouse_root)
     ensure_tables(warehouse)
     if args.init_mode is not None:
@@ -47,10 +53,17 @@ def main(argv: list[str] | None = None) -> int:
             warehouse.append("load_params", row)
     feed_run = (str(uuid.uuid4()), utc_now())
     catalogue_run = (str(uuid.uuid4()), utc_now())
+    feed, browse = read_feed_responses(spark, args.feed), read_browse_responses(spark, args.browse)
+    refined = refined_catalogue = None
+    if args.refined:
+        refine_feed(warehouse, feed)
+        refine_browse(warehouse, browse)
+        refined = warehouse.read(REFINED)
+        refined_catalogue = (warehouse.read(BROWSE_ANSWERS), warehouse.read(BROWSE_OBJECTS))
     try:
         results = nightly_load(
-            warehouse, read_feed_responses(spark, args.feed), read_browse_responses(spark, args.browse),
-            feed_run, catalogue_run, args.today,
+            warehouse, feed, browse, feed_run, catalogue_run, args.today,
+            refined=refined, refined_catalogue=refined_catalogue,
         )
     except LoadFailed as failed:
         for r in failed.results:

@@ -19,11 +19,22 @@ JOB_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "orbitload", **conf: str) -> SparkSession:
-    """A session with :data:`JOB_CONF` applied; extra settings override it."""
+def build_session(master: str | None = None, app_name: str = "orbitload", metastore: str | None = None,
+                  **conf: str) -> SparkSession:
+    """A session with :data:`JOB_CONF` applied; extra settings override it.
+
+    With ``metastore`` the session keeps its table catalog in a persistent
+    Hive metastore (an embedded one in that folder, unless the platform
+    configures its own), so managed tables are found again by later runs.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if metastore:
+        builder = builder.enableHiveSupport().config(
+            "spark.hadoop.javax.jdo.option.ConnectionURL",
+            f"jdbc:derby:;databaseName={metastore.rstrip('/')}/metastore_db;create=true",
+        )
     for key, value in {**JOB_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

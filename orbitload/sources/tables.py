@@ -71,9 +71,7 @@ class Warehouse:
         """Create ``name`` empty with ``schema`` unless it exists; True if created."""
         if self.exists(name):
             return False
-        self.spark.catalog.createTable(
-            self.table(name), path=self._new_location(name), schema=schema, source="parquet"
-        )
+        self.create(name, self.spark.createDataFrame([], schema))
         return True
 
     def ensure_all(self, tables: dict[str, T.StructType] | None = None) -> DataFrame:
