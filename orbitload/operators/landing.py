@@ -200,3 +200,24 @@ def feed_answer_index(feed_responses: DataFrame) -> DataFrame:
         *answers.columns,
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("n_objects", "n_valid", "n_invalid")],
     )
+
+
+def feed_element_quality_daily(feed_responses: DataFrame) -> DataFrame:
+    """Per day key of usable feed answers: valid records and rejected ones by
+    reason (landed copies once), to see which days the service answers badly."""
+    from orbitload.operators.parse import feed_elements
+
+    elements = feed_elements(feed_documents(feed_responses)).select(
+        "response_id", "day", "date", "position", "reason"
+    ).distinct()
+
+    def n(reason):
+        test = F.col("reason").isNull() if reason is None else F.col("reason") == reason
+        return F.count(F.when(test, 1))
+
+    return elements.groupBy("date").agg(
+        n(None).alias("n_valid"),
+        n("missing_id").alias("n_missing_id"),
+        n("no_approach").alias("n_no_approach"),
+        n("bad_number").alias("n_bad_number"),
+    )

@@ -203,6 +203,10 @@ def feed_answer_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.feed_answer_index(_t(spark, data_dir).feed_responses)
 
 
+def feed_element_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.feed_element_quality_daily(_t(spark, data_dir).feed_responses)
+
+
 def element_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.element_count_check(_t(spark, data_dir).feed_responses)
 

@@ -319,3 +319,12 @@ def test_feed_answer_index(spark, folder):
         expected.append((r["response_id"], r["run_id"], r["window_start"], r["window_end"], r["requested_at"],
                          r["landed_at"], r["http_status"], reason, n_days, *per[r["response_id"]]))
     assert_same_rows(collect(reports.feed_answer_index(spark, folder)), expected)
+
+
+def test_feed_element_quality_daily(spark, folder):
+    feed = brute.rows(TableFolder(spark, folder).path("feed_responses"))
+    per = defaultdict(lambda: [0, 0, 0, 0])
+    slot = {None: 0, "missing_id": 1, "no_approach": 2, "bad_number": 3}
+    for r, day, pos, rec, why in brute.feed_elements(feed):
+        per[brute._date(day)][slot[why]] += 1
+    assert_same_rows(collect(reports.feed_element_quality_daily(spark, folder)), [(d, *c) for d, c in per.items()])
