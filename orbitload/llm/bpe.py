@@ -28,38 +28,49 @@ from pyspark.sql import functions as F
 
 from orbitload.llm.batches import map_texts
 
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+                      r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 NO_MERGE = 1 << 60
 LONG_WORD = 400  # bytes; beyond it a heap finds the lowest rank
-CACHED_CHUNKS = 600_000
+CACHED = 700_000  # chunks
+ENDINGS = frozenset(".,;:!?")
 
 
-class ChunkTable(dict):
+class Chunks(dict):
     """Ids (little-endian uint32 bytes) of chunks between single spaces, filled on demand.
 
     A chunk that starts or ends with white space maps to None: its ids depend
     on what stands beside it.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = CACHED_CHUNKS):
+    def __init__(self, encode_word: Callable[[str], bytes]):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode_word, self.encode_signs = encode_word, lru_cache(50_000)(encode_word)
 
     def __missing__(self, chunk: str) -> bytes | None:
-        ids = self.encode(" " + chunk) if chunk and chunk == chunk.strip() else None
-        if len(self) >= self.limit:
-            self.clear()
+        if chunk[-1:] in ENDINGS and chunk[:-1].isalpha():
+            return self[chunk[:-1]] + self.encode_signs(chunk[-1])
+        if chunk.isalpha():
+            ids = self.encode_word(" " + chunk)
+        else:
+            ids = self.encode_words(" " + chunk) if chunk and chunk == chunk.strip() else None
         if len(chunk) <= LONG_WORD:
+            if len(self) >= CACHED:
+                self.clear()
             self[chunk] = ids
         return ids
 
-    def encode_text(self, text: str) -> bytes:
+    def encode_words(self, text: str) -> bytes:
+        return b"".join(self[word[1:]] if word[0] == " " and word[1:].isalpha() else self.encode_signs(word)
+                        for word in SPLIT.findall(text))
+
+    def encode(self, text: str) -> bytes:
         """Ids of a text. No word spans a single space between two other characters, so chunks are encoded apart."""
         first, *rest = text.split(" ")
         ids = list(map(self.__getitem__, rest))
         if None in ids or first != first.rstrip():
-            return self.encode(text)
-        return self.encode(first) + b"".join(ids)
+            return self.encode_words(text)
+        return self.encode_words(first) + b"".join(ids)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -84,24 +95,17 @@ class BytePairCodec:
         self.tokens |= {i: t.encode() for t, i in added.items()}
         self.added = added
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
-        self.words = regex.compile(SPLIT)
-        self.chunks = ChunkTable(self.encode_plain)
+        self.chunks = Chunks(lambda word: array("I", self.merge(word.encode())).tobytes())
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian uint32 bytes; strings of added tokens become their ids."""
         if not any(t in text for t in self.added):
-            return self.chunks.encode_text(text)
+            return self.chunks.encode(text)
         return b"".join(
-            array("I", [self.added[part]]).tobytes() if part in self.added else self.chunks.encode_text(part)
+            array("I", [self.added[part]]).tobytes() if part in self.added else self.chunks.encode(part)
             for part in self.added_pattern.split(text) if part
         )
 
-    def encode_plain(self, text: str) -> bytes:
-        ids = array("I")
-        for word in self.words.findall(text):
-            ids.extend(self.merge(word.encode()))
-        return ids.tobytes()
-
     def merge(self, word: bytes) -> list[int]:
         parts = [self.byte_ids[b] for b in word]
         if len(parts) > LONG_WORD:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orbitload.llm.batches import map_texts
-from orbitload.llm.bpe import ChunkTable, read_text
+from orbitload.llm.bpe import Chunks, byte_alphabet, read_text
 
 FILE_FORMAT = {
     "compression": "zstd",
@@ -43,13 +44,26 @@ FILE_FORMAT = {
 
 
 @lru_cache(maxsize=1)
-def library_encoder(spec: str) -> ChunkTable:
-    """The tokenizers library behind a table of the chunks it has encoded; one for each Python worker.
+def library_encoder(spec: str) -> Callable[[str], bytes]:
+    """The tokenizers library behind a table of the words it has encoded; one for each Python worker.
 
-    Only for byte-level vocabularies, in which a space starts a new word.
+    For byte-level vocabularies. Texts that hold an added token are encoded as they are.
     """
     tokenizer = Tokenizer.from_str(spec)
-    return ChunkTable(lambda chunk: array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes())
+    model, letters = tokenizer.model, {byte: letter for letter, byte in byte_alphabet().items()}
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def encode_word(word: str) -> bytes:
+        found = model.tokenize(word.encode().decode("latin-1").translate(letters))
+        return array("I", [t.id for t in found]).tobytes()
+
+    def encode(text: str) -> bytes:
+        if any(t in text for t in added):
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return chunks.encode(text)
+
+    chunks = Chunks(encode_word)
+    return encode
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
@@ -62,7 +76,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
         def work(texts: pa.Array):
             nonlocal total
-            ids = [coder.encode_text(t or "") + end for t in texts.to_pylist()]
+            ids = [coder(t or "") + end for t in texts.to_pylist()]
             sizes = np.array([len(i) // 4 for i in ids], np.int64)
             ends = np.cumsum(sizes)
             starts = total + ends - sizes
