@@ -5,11 +5,11 @@ that stands in many distinct documents of one host is boilerplate: it is
 removed, and a document of which too little is left is rejected. Documents of
 few words, or mostly of repeated passages, are rejected by themselves.
 
-What counts is *distinct* documents. Copies of a text, exact or near, mostly
-share the smallest of their line hashes, so documents are told apart by it, and
-the count is the effective number of groups, (sum n)^2 / sum n^2 for groups of
-n documents. A thousand copies of an article so count as about one, and its
-lines stay; a licence line in a thousand different articles counts fully.
+What counts is *distinct* documents. Lines in many documents are candidates; a
+document made mostly of candidates is a copy or a shell and does not count, and
+a candidate is boilerplate if enough other documents hold it. So the lines of
+an article with a thousand copies stay, a licence line under a thousand
+articles goes, and so do documents that are little but such lines.
 
 A null text has no words and fails the rules. Documents of a null host share
 one. Repeated rows are judged alike, and an empty table gives an empty result.
@@ -18,7 +18,7 @@ one. Repeated rows are judged alike, and an empty table gives an empty result.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitload.llm.batches import map_texts, raw, stored
@@ -67,16 +67,22 @@ def document_lines(text: Column) -> Column:
         (F.size(F.split(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")), " "))).alias("words")))
 
 
-def boilerplate(lines: DataFrame, most_documents: float) -> DataFrame:
-    """``host, hash`` of lines in over ``most_documents`` distinct documents of a host, from rows ``host, lines``."""
-    each = lines.select("host", F.array_min("lines.hash").alias("group"),
-                        F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    groups = each.groupBy("host", "hash", "group").agg(F.count("*").cast("double").alias("n"))
-    totals = groups.groupBy("host", "hash").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-    return totals.where(F.col("n") * F.col("n") > most_documents * F.col("squares")).select("host", "hash")
+def boilerplate(features: DataFrame, most_documents: int) -> DataFrame:
+    """``row, hash, words`` of lines that over ``most_documents`` distinct documents of their host hold.
+
+    ``features`` has columns ``row, host, lines, n_words``.
+    """
+    each = features.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    often = each.groupBy("host", "hash").count().where(F.col("count") > most_documents).select("host", "hash")
+    found = features.select("row", "host", "n_words", F.inline("lines")).join(often, ["host", "hash"])
+    found = found.groupBy("row", "host", "n_words", "hash").agg(F.sum("words").alias("words"))
+    own = F.sum("words").over(Window.partitionBy("row")) < F.col("n_words") / 2
+    found = stored(found.withColumn("own", own), "frequent-lines")
+    spread = found.groupBy("host", "hash").agg(F.count_if("own").alias("documents")).where(F.col("documents") > most_documents)
+    return found.join(spread, ["host", "hash"]).select("row", "hash", "words")
 
 
-def judge(docs: DataFrame, most_documents: float = 100, least_left: float = 0.2) -> DataFrame:
+def judge(docs: DataFrame, most_documents: int = 100, least_left: float = 0.2) -> DataFrame:
     """Features and verdict of every document, from columns ``doc_id, source, text``.
 
     ``removed`` lists the hashes of its boilerplate lines; ``kept`` is false if
@@ -90,8 +96,7 @@ def judge(docs: DataFrame, most_documents: float = 100, least_left: float = 0.2)
                          "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long",
                          keep=["doc_id", "host", "content", "lines"])
     features = stored(features.withColumn("row", F.monotonically_increasing_id()), "line-features")
-    often = boilerplate(features, most_documents)
-    removed = features.select("row", "host", F.inline("lines")).join(often, ["host", "hash"]).groupBy("row").agg(
+    removed = boilerplate(features, most_documents).groupBy("row").agg(
         F.collect_set("hash").alias("removed"), F.sum("words").alias("gone"))
     failed = F.expr(f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > 30 * n_words")
     left = F.col("n_words") - F.coalesce("gone", F.lit(0))

@@ -107,6 +107,11 @@ def pair_counts(texts: DataFrame, frequent: Broadcast, states: int) -> DataFrame
     return texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
+def discount_of(once: int, twice: int) -> float:
+    """What absolute discounting takes from each count, by how many n-grams are seen once and twice."""
+    return min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
+
+
 class Automaton:
     """Log probabilities of arcs between states, of failure arcs, and of words by themselves."""
 
@@ -115,7 +120,7 @@ class Automaton:
         self.states = len(pairs) - 1
         n = self.states
         context = np.maximum(pairs[:n].sum(axis=1, keepdims=True), 1)
-        direct = np.maximum(pairs[:n, :n] - discount, 0) / context
+        direct = np.maximum(pairs[:n, :n] - discount_of((pairs[:n, :n] == 1).sum(), (pairs[:n, :n] == 2).sum()), 0) / context
         back = 1 - direct.sum(axis=1, keepdims=True)
         self.arcs = np.log10(direct + back * 10 ** self.alone[:n]).astype(np.float32)
         self.failure = np.append(np.log10(back[:, 0]), 0.0)
@@ -140,7 +145,7 @@ def score_documents(docs: DataFrame, learn: str) -> DataFrame:
     counts = stored(word_counts(texts), "word-counts")
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
+    discount = discount_of(once, twice)
     unseen = math.log10(discount * distinct / total) if total else 0.0
     frequent = counts.where(F.col("n") * FREQUENT >= total).orderBy(F.desc("n"), "word").toArrow()
     words, times = (frequent.column(c).to_numpy() for c in ("word", "n"))
