@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal number as the services write it in text: optional sign, digits with
 # an optional fraction (or a bare fraction), and an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Ledger messages keep at most this many characters (Unicode code points).
 MESSAGE_LIMIT = 200

@@ -23,7 +23,6 @@ def hours_between(start: Column, end: Column) -> Column:
 
 
 def ntz(value: dt.datetime | str) -> Column:
-    """A literal TIMESTAMP_NTZ."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    """A literal TIMESTAMP_NTZ, the same on machines of any time zone."""
+    # A datetime literal would pass through the machine's zone; text does not.
+    return F.lit(str(value)).cast("timestamp_ntz")

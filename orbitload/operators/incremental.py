@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbitload.functions.time import ntz
 from orbitload.schemas import LINEAGE_COLUMNS
 
 
@@ -106,7 +107,7 @@ def stamp_lineage(batch: DataFrame, run_id: str, run_name: str, run_created) ->
         *business,
         F.lit(run_id).cast("string").alias("run_id"),
         F.lit(run_name).cast("string").alias("run_name"),
-        F.lit(run_created).cast("timestamp_ntz").alias("run_created_d"),
+        ntz(run_created).alias("run_created_d"),
     )
 
 

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from orbitload.functions import decimal_or_null, is_decimal_text, whole_number
 
+BODY_END = "end of body"
+LARGE_BODY = 20_000_000  # bytes; any shorter body fits the parser
 JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
@@ -35,6 +37,22 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(*frame.columns, produced)
 
 
+def parsed_bodies(responses: DataFrame) -> DataFrame:
+    """``responses`` with ``_doc``, the whole body as one JSON value, or NULL where it is not.
+
+    The parser stops after the first value, so the body is parsed as the first
+    element of an array that a known text ends: anything after the value then
+    shows. Of repeated keys the last counts. A body too large for the parser
+    would look like a broken one; it stops the job instead of being left out.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parts = evaluate_once(responses, _parts=F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{BODY_END}"]'))))
+    whole = (F.try_variant_get("_parts", "$[1]", "string") == BODY_END) & F.try_variant_get("_parts", "$[2]", "variant").isNull()
+    too_large = F.raise_error(F.concat(F.lit("answer "), F.col("response_id").cast("string"), F.lit(" is too large to parse")))
+    return evaluate_once(parts, _doc=F.when(whole, F.try_variant_get("_parts", "$[0]", "variant")).when(
+        F.col("_parts").isNull() & (F.col("http_status") == 200) & (F.octet_length("body") >= LARGE_BODY), too_large.cast("variant"))).drop("_parts")
+
+
 def _response_reason(status: Column, body: Column, doc: Column) -> Column:
     return (
         F.when(status.isNull() | body.isNull(), F.lit("no_response"))
@@ -51,7 +69,7 @@ def feed_documents(responses: DataFrame, **extra) -> DataFrame:
     column names to functions of the parsed document, evaluated on the same
     parse.
     """
-    parsed = evaluate_once(responses, _doc=F.try_parse_json("body"))
+    parsed = parsed_bodies(responses)
     with_days = evaluate_once(
         parsed,
         days=F.when(
@@ -138,7 +156,7 @@ def feed_elements(documents: DataFrame) -> DataFrame:
 def browse_documents(responses: DataFrame) -> DataFrame:
     """Landed catalogue rows with ``objects`` (``array<variant>``), page
     metadata and ``response_reason`` (NULL for a usable page)."""
-    parsed = evaluate_once(responses, _doc=F.try_parse_json("body"))
+    parsed = parsed_bodies(responses)
     doc = F.col("_doc")
     answered = (F.col("http_status") == 200) & doc.isNotNull()
     fields = evaluate_once(

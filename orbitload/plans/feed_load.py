@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orbitload import schemas
+from orbitload.functions.time import ntz
 from orbitload.operators.control import refresh_start, resolve_mode, resolve_start
 from orbitload.operators.incremental import anti_join, first_landed_wins, stamp_lineage
 from orbitload.operators.parse import feed_documents, feed_elements
@@ -89,7 +90,7 @@ def first_rejection(parsed: DataFrame):
 
 def before(limit) -> F.Column:
     """Rows of answers that landed before ``limit`` = ``(landed_at, response_id)``."""
-    landed, response = F.lit(limit[0]).cast("timestamp_ntz"), F.lit(limit[1]).cast("bigint")
+    landed, response = ntz(limit[0]), F.lit(limit[1]).cast("bigint")
     return (F.col("landed_at") < landed) | ((F.col("landed_at") == landed) & (F.col("response_id") < response))
 
 

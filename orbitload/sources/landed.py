@@ -24,20 +24,14 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it arrives in fewer splits than cores.
+    """The scan dealt over as many partitions as ``spark.orbitload.landingPartitions`` says, if set.
 
-    Parsing bodies is the heavy step and runs where the rows are; a landing
-    table of a few unsplittable files would otherwise be parsed by a few
-    tasks. A landing table of many files already yields enough splits and is
-    left as it is, so raw bodies are shuffled only when that buys parallelism.
+    Parsing bodies is the heavy step and runs where the rows are. A landing
+    table of many files needs no setting; one of a few files that cannot be
+    split is parsed by a few tasks without it.
     """
-    try:
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        splits = frame.rdd.getNumPartitions()
-    except Exception:
-        # A Spark Connect session exposes no RDDs; the scan is left as it is.
-        return frame
-    return frame.repartition(cores) if splits < cores else frame
+    partitions = frame.sparkSession.conf.get("spark.orbitload.landingPartitions", None)
+    return frame.repartition(int(partitions)) if partitions else frame
 
 
 def read_feed_responses(spark: SparkSession, path: str) -> DataFrame:

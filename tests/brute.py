@@ -12,7 +12,7 @@ import re
 
 import pyarrow.parquet as pq
 
-DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 _ABSENT = object()
 
 
@@ -123,7 +123,7 @@ def feed_elements(responses):
                     why = "missing_id"
                 elif not isinstance(cad, list) or not cad:
                     why = "no_approach"
-                elif not (vel is not None and DECIMAL.match(vel) and dist is not None and DECIMAL.match(dist)):
+                elif not (vel is not None and DECIMAL.fullmatch(vel) and dist is not None and DECIMAL.fullmatch(dist)):
                     why = "bad_number"
                 else:
                     why = None

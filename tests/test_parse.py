@@ -3,11 +3,14 @@
 import datetime as dt
 import json
 import os
+import time
 
 import pytest
 
 from orbitload import schemas
-from orbitload.operators import flatten
+from orbitload.functions import is_decimal_text
+from orbitload.functions.time import ntz
+from orbitload.operators import flatten, parse
 from orbitload.plans.folder import TableFolder
 from tests import brute
 from tests.compare import assert_same_rows
@@ -124,3 +127,27 @@ def test_browse_edge_cases(spark):
     assert meta[1]["total_elements"] == 150 and meta[1]["n_objects"] == 3 and meta[1]["matches"] is True
     assert meta[2]["page_number"] is None and meta[2]["matches"] is None
     assert meta[4]["n_objects"] is None
+
+
+def test_whole_body_counts(spark):
+    good = '{"near_earth_objects": {"2024-01-01": []}}'
+    bodies = [good, good + " x", good + "]", good + "," + good, '{"a": 1, "a": 2, "near_earth_objects": {}}', "[" + good, "", "null", " " + good + "\n"]
+    rows = [(i, 200, body) for i, body in enumerate(bodies)]
+    frame = spark.createDataFrame(rows, "response_id long, http_status int, body string")
+    reasons = [r.response_reason for r in parse.feed_documents(frame).orderBy("response_id").collect()]
+    assert reasons == [None, "bad_json", "bad_json", "bad_json", None, "bad_json", "bad_json", "no_envelope", None]
+
+
+def test_numbers_end_with_the_text(spark):
+    frame = spark.createDataFrame([("10",), ("10\n",), ("1e3",), ("+.5",)], "t string")
+    assert [r[0] for r in frame.select(is_decimal_text(frame.t)).collect()] == [True, False, True, True]
+
+
+def test_time_literals_do_not_depend_on_the_machine(spark, monkeypatch):
+    for zone in ("America/New_York", "Asia/Tokyo"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        value = spark.range(1).select(ntz(dt.datetime(2024, 1, 1, 3, 4, 5, 6)).cast("string")).first()[0]
+        assert value == "2024-01-01 03:04:05.000006"
+    monkeypatch.undo()
+    time.tzset()
