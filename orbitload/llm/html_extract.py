@@ -25,7 +25,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitload.llm.batches import map_texts
+from orbitload.llm.batches import map_texts, stored
 
 # Comments, elements whose content is not markup, declarations, and tags with their attributes.
 MARKUP = re.compile(
@@ -136,7 +136,10 @@ def extract(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of every page, from columns ``page_id, url, html``."""
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", host.alias("host"), "html")
-    pages = pages.join(host_containers(pages), "host", "left").select("page_id", "url", F.struct("html", "container").alias("page"))
+    # Stored, the containers have a known size: where they are few they are sent to the pages, which then are
+    # not dealt by host; where they are many, Spark splits the pages of a large host over several tasks.
+    containers = stored(host_containers(pages), "host-containers")
+    pages = pages.join(containers, "host", "left").select("page_id", "url", F.struct("html", "container").alias("page"))
     found = map_texts(pages, lambda: lambda rows: [[main_text(r["html"] or "", r["container"]) for r in rows.to_pylist()]],
                       "text string", text="page", keep=["page_id", "url"])
     return found.withColumn("n_chars", F.length("text").cast("long"))
