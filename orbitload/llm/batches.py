@@ -38,6 +38,12 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[pa.Array], Sequence
     return docs.select(*dict.fromkeys([*kept, text])).mapInArrow(run, schema)
 
 
+def numbered(docs: DataFrame, text: str = "text") -> tuple[DataFrame, str]:
+    """``docs`` with columns named by position, which clash with no result, and the new name of ``text``."""
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    return docs.toDF(*names), names[docs.columns.index(text)]
+
+
 def raw(texts: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; a null text is empty."""
     return [t or b"" for t in texts.cast(pa.binary() if pa.types.is_string(texts.type) else pa.large_binary()).to_pylist()]

@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitload.llm.batches import map_texts, raw
+from orbitload.llm.batches import map_texts, numbered, raw
 
 WINDOW = 13
 # Bytes of words as they are or in lower case, all others as spaces. Characters beyond ASCII have bytes from 128.
@@ -149,4 +149,5 @@ def summary(found: DataFrame) -> DataFrame:
 
 def without_benchmark_text(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with their columns as they were."""
-    return find_benchmark_text(docs, items).where("NOT contaminated").select(*docs.columns)
+    plain, text = numbered(docs)
+    return find_benchmark_text(plain, items, text).where("NOT contaminated").select(*plain.columns).toDF(*docs.columns)

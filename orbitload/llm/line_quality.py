@@ -112,6 +112,7 @@ def content_key() -> Column:
 def good_documents(docs: DataFrame, **limits: float) -> DataFrame:
     """The documents that are kept, without their boilerplate lines, in the columns of ``docs``."""
     verdicts = judge(docs, **limits).where("kept").select("content", "removed").dropDuplicates(["content"])
-    lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("removed", line_hash(line)))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return docs.withColumn("content", content_key()).join(verdicts, "content").withColumn("text", text).select(*docs.columns)
+    lines = F.filter(F.split("row.text", "\n"), lambda line: ~F.array_contains("removed", line_hash(line)))
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(lines, "\n"))
+    rows = docs.select(content_key().alias("content"), F.struct("*").alias("row")).join(verdicts, "content")
+    return rows.select(*((text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))

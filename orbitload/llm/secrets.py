@@ -26,6 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orbitload.llm.batches import numbered
 from orbitload.llm.spans import count, in_order, listed, redacted, spans
 
 NAMED = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -163,5 +164,6 @@ def summary(found: DataFrame) -> DataFrame:
 
 def without_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with each secret replaced by a mark such as ``[hex]``; all documents stay."""
+    plain, text = numbered(docs, text)
     clean = redacted(F.col(text), F.col("secrets"), lambda kind: F.concat(F.lit("["), kind, F.lit("]")))
-    return find_secrets(docs, text).withColumn(text, clean).drop("secrets")
+    return find_secrets(plain, text).withColumn(text, clean).drop("secrets").toDF(*docs.columns)

@@ -107,21 +107,33 @@ def near_links(prints: DataFrame, distance: int = 2) -> DataFrame:
     return anchored.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "a long, b long").distinct()
 
 
+def smallest_names(prints: DataFrame, distance: int) -> DataFrame:
+    """``fingerprint, group_name``: the smallest ``name`` that links reach, from rows ``name, fingerprint``."""
+    firsts = stored(prints.groupBy("fingerprint").agg(F.min("name").alias("first")), "first-names")
+    linked = components(near_links(firsts.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
+    linked = linked.join(firsts, "fingerprint")
+    groups = linked.groupBy("root").agg(F.min("first").alias("group_name"))
+    groups = linked.join(groups, "root").select("fingerprint", "group_name")
+    return firsts.join(groups, "fingerprint", "left").select("fingerprint", F.coalesce("group_name", "first").alias("group_name"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``doc_id, fingerprint`` (16 hex digits) and ``component_id``, the smallest doc_id that links reach."""
     prints = stored(fingerprints(docs, shingle, keep=["doc_id"]), "fingerprints")
-    firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "first-ids")
-    linked = components(near_links(firsts.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
-    linked = linked.join(firsts, "fingerprint")
-    groups = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    groups = linked.join(groups, "root").select("fingerprint", "group_id")
-    ids = firsts.join(groups, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    return prints.join(ids, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    names = smallest_names(prints.withColumnRenamed("doc_id", "name"), distance)
+    return prints.join(names, "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("group_name").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The document with the smallest doc_id of each group; of repeated rows, one."""
-    first = near_duplicates(docs, shingle, distance).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest doc_id of each group; of repeated rows, one.
+
+    A document without doc_id stays only where its group has no other. Different
+    texts under one doc_id are different documents.
+    """
+    content = F.xxhash64("doc_id", "text").alias("content")
+    prints = fingerprints(docs.select("doc_id", "text", content), shingle, keep=["doc_id", "content"])
+    prints = prints.select("fingerprint", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content").alias("name"))
+    chosen = smallest_names(stored(prints, "fingerprints"), distance).select("group_name.content").distinct()
+    rows = docs.select(content, F.struct("*").alias("row"))
+    return rows.join(chosen, "content", "left_semi").dropDuplicates(["content"]).select("row.*")

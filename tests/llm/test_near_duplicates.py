@@ -83,3 +83,10 @@ def test_odd_rows(spark):
     ids = [r.doc_id for r in kept.collect()]
     assert len(ids) == len(set(ids)) and 0 in ids and 1 not in ids
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_of_each_without_or_with_repeated_ids(spark):
+    a, b, c = (prose(seed, 60) for seed in (11, 12, 13))
+    docs = spark.createDataFrame([(None, a), (None, b), (4, b), (5, a + " x"), (5, c), (5, c), (None, None)], "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (4, b), (5, a + " x"), (5, c), (None, None)], key=str)
