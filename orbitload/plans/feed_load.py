@@ -114,15 +114,16 @@ def staged_in(staged: DataFrame, bounds) -> DataFrame:
     return staged.where(F.col("date").between(F.lit(lo), F.lit(hi)) | F.col("date").isNull())
 
 
-def new_daily_rows(records: DataFrame, staged: DataFrame, run_id: str, run_start: dt.datetime, bounds="scan") -> DataFrame:
+def new_daily_rows(records: DataFrame, staged: DataFrame, run_id: str, run_start: dt.datetime, bounds="scan",
+                   order=("landed_at", "response_id")) -> DataFrame:
     """Valid records to append: first-landed per key, not yet staged, stamped.
 
     ``bounds`` are the batch's date bounds (see :func:`date_bounds`); by
-    default they are computed here.
+    default they are computed here. ``order`` says which answer is first.
     """
     if bounds == "scan":
         bounds = date_bounds(records)
-    firsts = first_landed_wins(records, KEYS)
+    firsts = first_landed_wins(records, KEYS, order)
     fresh = anti_join(firsts, staged_in(staged, bounds), KEYS, null_safe=True)
     return stamp_lineage(fresh.select(*schemas.DAILY_COLUMNS), run_id, schemas.DAILY_LOAD, run_start)
 

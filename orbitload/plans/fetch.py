@@ -8,21 +8,24 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitload.operators.control import MAX_PAGES, plan_windows, resolve_mode, resolve_start, resume_page
+from orbitload.operators.control import MAX_PAGES, plan_windows, refresh_start, resolve_mode, resolve_start, resume_page
 from orbitload.sources.fetch import FetchSettings, fetch_browse_pages, fetch_feed_windows, total_pages_of
 from orbitload.sources.tables import Warehouse
 
 
 def fetch_feed(warehouse: Warehouse, run_id: str, today: dt.date, settings: FetchSettings,
-               landing: str = "feed_responses") -> DataFrame:
+               landing: str = "feed_responses", refresh: bool = False) -> DataFrame:
     """Request every window the next feed load needs and land the answers.
 
-    Returns the landed rows of this run.
+    ``refresh`` requests all windows from the refresh day of the parameter
+    table on. Returns the landed rows of this run.
     """
-    spark = warehouse.spark
-    mode = resolve_mode(warehouse.read("load_params"))
-    start = resolve_start(mode, warehouse.read("run_ledger"))
-    plan = plan_windows(spark, start, today, mode.is_full)
+    spark, params = warehouse.spark, warehouse.read("load_params")
+    if refresh:
+        plan = plan_windows(spark, refresh_start(params), today, True)
+    else:
+        mode = resolve_mode(params)
+        plan = plan_windows(spark, resolve_start(mode, warehouse.read("run_ledger")), today, mode.is_full)
     _land(warehouse, landing, fetch_feed_windows(plan, run_id, settings))
     return warehouse.read(landing).where(F.col("run_id") == run_id)
 

@@ -6,13 +6,17 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orbitload import schemas
+from orbitload.functions.time import ntz
 from orbitload.operators.audit import compact_stg_daily
 from orbitload.operators.control import ControlError, distinct_closures, merge_closures, promote_mode, resolve_mode
+from orbitload.operators.incremental import staged_indicator
 from orbitload.plans.catalog_load import load_catalog
 from orbitload.plans.feed_load import load_feed
 from orbitload.plans.runs import LoadFailed, RunResult, utc_now
+from orbitload.session import checkpoint_root
 from orbitload.sources.tables import TableStore, Warehouse
 
 
@@ -79,3 +83,26 @@ def compact_staging(warehouse: Warehouse, table: str = "stg_neo_daily") -> DataF
 def ensure_tables(warehouse: Warehouse) -> DataFrame:
     """Create the namespace and any missing managed table; report what was made."""
     return warehouse.ensure_all(schemas.TABLES)
+
+
+def roll_back_loads(warehouse: Warehouse, since: dt.datetime) -> DataFrame:
+    """Undo every load started at ``since`` or later, so that its data can be fetched and staged again.
+
+    Successful runs since then become FAILED, so the next load starts after
+    the last success that remains. Returns, per staging table and run, the
+    rows removed and the keys that no remaining row holds.
+    """
+    ledger = warehouse.read("run_ledger")
+    undone = (F.col("run_start_ts") >= ntz(since)) & (F.col("run_status") == schemas.SUCCESS)
+    warehouse.replace("run_ledger", ledger.withColumn("run_status", F.when(undone, schemas.FAILED).otherwise(F.col("run_status"))))
+    reports = []
+    for table, keys in (("stg_neo_daily", ["id", "date"]), ("stg_neo_legacy", ["id"])):
+        rows, late = warehouse.read(table), F.coalesce(F.col("run_created_d") >= ntz(since), F.lit(False))
+        kept, removed = rows.where(~late), rows.where(late).groupBy("run_id", *keys).agg(F.count("*").alias("n"))
+        report = staged_indicator(removed, kept, keys).groupBy(F.lit(table).alias("table_name"), "run_id").agg(
+            F.sum("n").alias("n_removed"), F.count_if(F.col("staged") == "left_only").alias("n_keys_lost"))
+        # Written before the rows it counts are gone.
+        checkpoint_root(warehouse.spark)
+        reports.append(report.checkpoint())
+        warehouse.replace(table, kept)
+    return reports[0].unionByName(reports[1])

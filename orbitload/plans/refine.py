@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbitload.operators.incremental import anti_join
 from orbitload.operators.parse import browse_documents, browse_elements
 from orbitload.plans.feed_load import parsed_elements
 from orbitload.sources.tables import Warehouse
 
 REFINED = "feed_elements"
+FEED_ANSWERS = "feed_answers"
 BROWSE_ANSWERS = "browse_answers"
 BROWSE_OBJECTS = "browse_objects"
 ANSWER_COLUMNS = ["response_id", "run_id", "page_requested", "requested_at", "landed_at", "http_status",
@@ -31,22 +33,17 @@ OBJECT_COLUMNS = ["response_id", "landed_at", "page_requested", "position", "pag
 def refine_feed(warehouse: Warehouse, feed_responses: DataFrame, table: str = REFINED) -> int:
     """Append the parsed elements of not-yet-refined answers; return how many
     answers were refined. Running it again with nothing new adds nothing."""
-    if warehouse.exists(table):
-        done = warehouse.read(table).select(F.col("response_id").alias("_done_id"))
-        new = feed_responses.join(done, feed_responses["response_id"] == done["_done_id"], "left_anti")
-    else:
-        new = feed_responses
-    parsed = parsed_elements(new).persist()
-    try:
-        answers = parsed.select("response_id").distinct().count()
-        if answers:
-            if warehouse.exists(table):
-                warehouse.append(table, parsed)
-            else:
-                warehouse.create(table, parsed)
-        return answers
-    finally:
-        parsed.unpersist()
+    new = _unrefined(warehouse, feed_responses, FEED_ANSWERS)
+    answers = new.select("response_id").distinct()
+    n = answers.count()
+    if n:
+        elements = parsed_elements(new)
+        if warehouse.exists(table):
+            # What an interrupted run has stored of these answers is not stored again.
+            elements = anti_join(elements, warehouse.read(table), ["response_id", "day", "position"])
+        _store(warehouse, table, elements)
+        _store(warehouse, FEED_ANSWERS, answers)
+    return n
 
 
 def _unrefined(warehouse: Warehouse, responses: DataFrame, table: str) -> DataFrame:
@@ -75,8 +72,7 @@ def refine_browse(warehouse: Warehouse, browse_responses: DataFrame) -> int:
         if n:
             objects = browse_elements(documents).select(*OBJECT_COLUMNS).distinct()
             if warehouse.exists(BROWSE_OBJECTS):
-                done = warehouse.read(BROWSE_OBJECTS).select(F.col("response_id").alias("_done_id")).distinct()
-                objects = objects.join(done, objects["response_id"] == done["_done_id"], "left_anti")
+                objects = anti_join(objects, warehouse.read(BROWSE_OBJECTS), ["response_id", "position"])
             _store(warehouse, BROWSE_OBJECTS, objects)
             _store(warehouse, BROWSE_ANSWERS, answers)
         return n

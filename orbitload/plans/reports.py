@@ -275,6 +275,11 @@ def catalog_approach_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.catalog_approach_history(_t(spark, data_dir).browse_responses)
 
 
+def approach_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return reports.approach_reconciliation(t.stg_neo_daily, t.browse_responses)
+
+
 def upcoming_close_approaches(spark: SparkSession, data_dir: str, from_day: dt.date = dt.date(2026, 7, 1),
                               limit_km: float = 7479894) -> DataFrame:
     history = reports.catalog_approach_history(_t(spark, data_dir).browse_responses)

@@ -50,11 +50,12 @@ def _ident(name: str) -> str:
 
 
 class Warehouse:
-    """Parquet tables in one catalog namespace, rooted at a shared folder."""
+    """Tables of one file format in one catalog namespace, rooted at a shared folder."""
 
-    def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, namespace: str, root: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.namespace = _ident(namespace)
+        self.file_format = file_format
         self.root = (root or f"{checkpoint_root(spark)}/warehouse").rstrip("/")
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
 
@@ -97,8 +98,8 @@ class Warehouse:
     def create(self, name: str, frame: DataFrame) -> None:
         """Register a new table holding ``frame``; fails if it exists."""
         location = self._new_location(name)
-        frame.write.parquet(location)
-        self.spark.catalog.createTable(self.table(name), path=location, schema=frame.schema, source="parquet")
+        frame.write.format(self.file_format).save(location)
+        self.spark.catalog.createTable(self.table(name), path=location, schema=frame.schema, source=self.file_format)
 
     def replace(self, name: str, frame: DataFrame) -> None:
         """Swap the table's contents for ``frame`` once ``frame`` is fully written."""
@@ -107,7 +108,7 @@ class Warehouse:
             return
         columns = self.read(name).columns
         location = self._new_location(name)
-        frame.select(*columns).write.parquet(location)
+        frame.select(*columns).write.format(self.file_format).save(location)
         self.spark.sql(f"ALTER TABLE {self.table(name)} SET LOCATION '{location}'")
         self.spark.sql(f"REFRESH TABLE {self.table(name)}")
 

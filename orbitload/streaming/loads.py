@@ -88,7 +88,9 @@ def stream_feed_load(
         fresh = _unseen(batch, warehouse, "feed_stream_seen")
         parsed = parsed_elements(fresh).persist()
         try:
-            warehouse.append("feed_quarantine", problems_of(parsed, run_id))
+            # A micro-batch that runs again after a failure finds its problems there.
+            problems = anti_join(problems_of(parsed, run_id), warehouse.read("feed_quarantine"), ["response_id", "date", "position"])
+            warehouse.append("feed_quarantine", problems)
             records = parsed.where(F.col("reason").isNull() & F.col("position").isNotNull())
             rows = new_daily_rows(records, warehouse.read("stg_neo_daily"), run_id, run_start)
             written[0] += append_counted(warehouse, "stg_neo_daily", rows)
@@ -124,9 +126,8 @@ def stream_catalog_load(
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = _unseen(batch, warehouse, "browse_stream_seen").persist()
         try:
-            warehouse.append(
-                "browse_quarantine", validate_browse_responses(fresh).withColumn("run_id", F.lit(run_id))
-            )
+            problems = anti_join(validate_browse_responses(fresh), warehouse.read("browse_quarantine"), ["response_id", "position"])
+            warehouse.append("browse_quarantine", problems.withColumn("run_id", F.lit(run_id)))
             records = browse_records(fresh)
             firsts = first_landed_wins(records, ["id"])
             new = anti_join(firsts, warehouse.read("stg_neo_legacy"), ["id"], null_safe=True)
