@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def utc_now() -> dt.datetime:
+    """The time now as naive UTC, the convention of all tables."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
     return F.timestamp_diff("MICROSECOND", start, end)

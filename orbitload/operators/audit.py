@@ -46,17 +46,21 @@ def run_reconciliation(ledger: DataFrame, daily: DataFrame, legacy: DataFrame) -
 
 
 def duplicate_staged_keys(daily: DataFrame) -> DataFrame:
-    """Daily staging keys holding more than one row."""
-    every_column = F.struct(*[F.col(f.name) for f in STG_NEO_DAILY.fields])
+    """Daily staging keys holding more than one row.
+
+    Rows are first counted for each run; all are identical if the smallest and
+    the largest are.
+    """
+    row = F.struct(*STG_NEO_DAILY.names)
+    by_run = daily.groupBy("id", "date", "run_id").agg(F.count(F.lit(1)).alias("n"), F.min(row).alias("low"), F.max(row).alias("high"))
     return (
-        daily.groupBy("id", "date")
+        by_run.groupBy("id", "date")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.countDistinct("run_id").alias("n_runs"),
-            F.countDistinct(every_column).alias("_variants"),
+            F.sum("n").alias("n_rows"),
+            F.count("run_id").alias("n_runs"),
+            F.min("low").eqNullSafe(F.max("high")).alias("identical"),
         )
         .where(F.col("n_rows") > 1)
-        .select("id", "date", "n_rows", "n_runs", (F.col("_variants") == 1).alias("identical"))
     )
 
 

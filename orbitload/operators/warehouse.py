@@ -8,38 +8,30 @@ map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitload.operators.audit import compact_stg_daily
 
 
 def _latest_rows(frame: DataFrame, order_desc: list[str], payload: list[str]) -> DataFrame:
-    """Per non-NULL id: the row largest in ``order_desc`` (in turn), ties broken
-    by the smallest ``payload`` struct (its first field is the name).
+    """Per non-NULL id: ``payload`` of the row largest by ``order_desc`` (NULLs
+    lowest), ties by the smallest payload, and ``n_rows``.
 
-    Two grouped passes: the largest order tuple per id, then the smallest
-    payload among rows carrying that tuple.
+    Rows are first reduced to one for each id and order, then to one for each
+    id, so the table is read once and a busy id is spread over tasks.
     """
-    rows = frame.where(F.col("id").isNotNull())
-    top = rows.groupBy(F.col("id").alias("_t_id")).agg(F.max(F.struct(*order_desc)).alias("_top"))
-    cond = (rows["id"] == top["_t_id"]) & (F.struct(*[rows[c] for c in order_desc]) == top["_top"])
-    return (
-        rows.join(top, cond, "left_semi")
-        .groupBy("id")
-        .agg(F.min(F.struct(*payload)).alias("_p"))
-        .select("id", *[F.col(f"_p.{c}").alias(c) for c in payload])
-    )
+    versions = frame.where(F.col("id").isNotNull()).groupBy("id", *order_desc).agg(
+        F.min(F.struct(*payload)).alias("_p"), F.count(F.lit(1)).alias("_n"))
+    return versions.groupBy("id").agg(
+        F.max_by("_p", F.struct(*order_desc)).alias("_p"), F.sum("_n").alias("n_rows")
+    ).select("id", *[F.col(f"_p.{c}").alias(c) for c in payload], "n_rows")
 
 
 def warehouse_body_dim(daily: DataFrame, legacy: DataFrame) -> DataFrame:
     """One current row per body from its latest daily and catalogue rows."""
     attributes = ["name", "est_diameter_min", "est_diameter_max", "is_potentially_hazardous"]
-    latest_daily = _latest_rows(daily, ["date", "run_created_d", "run_id"], attributes)
-    counts = daily.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_c_id")).agg(
-        F.count(F.lit(1)).alias("n_daily_rows")
-    )
-    latest_daily = latest_daily.join(counts, latest_daily["id"] == counts["_c_id"]).drop("_c_id")
+    latest_daily = _latest_rows(daily, ["date", "run_created_d", "run_id"], attributes).withColumnRenamed("n_rows", "n_daily_rows")
     latest_cat = _latest_rows(
         legacy, ["run_created_d", "run_id"], attributes + ["absolute_magnitude_h", "n_close_approaches"]
     ).select(F.col("id").alias("_k_id"), *[F.col(c).alias("_k_" + c) for c in attributes + ["absolute_magnitude_h", "n_close_approaches"]])
@@ -89,12 +81,11 @@ GROUP BY date
 """
 
 
-def staging_to_warehouse(spark: SparkSession, daily: DataFrame, legacy: DataFrame) -> dict[str, DataFrame]:
-    """Warehouse tables from staging: the close-approach fact, the body
-    dimension and a daily summary, keyed by table name."""
-    fact = spark.sql(FACT_CLOSE_APPROACH_SQL, compacted=compact_stg_daily(daily))
-    return {
-        "fact_close_approach": fact,
-        "dim_body": warehouse_body_dim(daily, legacy),
-        "daily_summary": spark.sql(DAILY_SUMMARY_SQL, fact=fact),
-    }
+def close_approach_fact(daily: DataFrame) -> DataFrame:
+    """One row for each body and day of daily staging."""
+    return daily.sparkSession.sql(FACT_CLOSE_APPROACH_SQL, compacted=compact_stg_daily(daily))
+
+
+def daily_summary(fact: DataFrame) -> DataFrame:
+    """Approaches, hazardous bodies, closest and fastest approach of each day."""
+    return fact.sparkSession.sql(DAILY_SUMMARY_SQL, fact=fact)

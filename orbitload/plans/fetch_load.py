@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from orbitload.plans.feed_load import KEYS, append_counted, new_daily_rows, prob
 from orbitload.plans.fetch import fetch_catalogue, fetch_feed
 from orbitload.plans.nightly import promote
 from orbitload.plans.refine import REFINED, refine_feed
-from orbitload.plans.runs import LoadFailed, run_logged, utc_now
+from orbitload.plans.runs import in_turn, run_logged, utc_now
 from orbitload.sources.fetch import FetchSettings
 from orbitload.sources.tables import Warehouse, rows_of_run
 
@@ -91,7 +92,7 @@ def fetch_and_load(
     """Fetch and load the feed, then the catalogue, then switch a FULL mode to DELTA.
 
     ``refresh`` requests every window from the refresh day of the parameter
-    table on. Returns :func:`request_report`; raises :class:`LoadFailed` after
+    table on. Returns :func:`request_report`; raises :class:`~orbitload.plans.runs.LoadFailed` after
     logging when a load failed.
     """
     try:
@@ -102,10 +103,6 @@ def fetch_and_load(
         (feed_run, schemas.DAILY_LOAD, schemas.DAILY_SUCCESS_MESSAGE, lambda: _load_windows(warehouse, feed_run, today, feed, refresh)),
         (catalogue_run, schemas.LEGACY_LOAD, schemas.LEGACY_SUCCESS_MESSAGE, lambda: _load_pages(warehouse, catalogue_run, catalogue)),
     ]
-    results = []
-    for (run_id, start), name, message, load in loads:
-        results.append(run_logged(warehouse, run_id, name, start, message, load, clock))
-        if not results[-1].succeeded:
-            raise LoadFailed(f"{name} failed: {results[-1].error}", results)
+    in_turn(*(partial(run_logged, warehouse, run_id, name, start, message, load, clock) for (run_id, start), name, message, load in loads))
     promote(warehouse, was_full)
     return request_report(warehouse, feed_run[0], catalogue_run[0])

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from orbitload import schemas
 from orbitload.functions.time import ntz
 from orbitload.operators.audit import compact_stg_daily
-from orbitload.operators.control import ControlError, distinct_closures, merge_closures, promote_mode, resolve_mode
+from orbitload.operators.control import ControlError, distinct_closures, promote_mode, resolve_mode
 from orbitload.operators.incremental import staged_indicator
+from orbitload.operators.warehouse import close_approach_fact, daily_summary, warehouse_body_dim
 from orbitload.plans.catalog_load import load_catalog
 from orbitload.plans.feed_load import load_feed
-from orbitload.plans.runs import LoadFailed, RunResult, utc_now
+from orbitload.plans.runs import RunResult, in_turn, utc_now
 from orbitload.session import checkpoint_root
 from orbitload.sources.tables import TableStore, Warehouse
 
@@ -30,29 +31,24 @@ def nightly_load(
     clock: Callable[[], dt.datetime] = utc_now,
     refined: DataFrame | None = None,
     refined_catalogue: tuple[DataFrame, DataFrame] | None = None,
+    refresh: bool = False,
 ) -> list[RunResult]:
     """Feed load, then (only if it succeeded) catalogue load, then promotion of
     a FULL mode to DELTA when both succeeded. Each load is logged in the ledger.
     ``refined`` and ``refined_catalogue`` let the loads read answers parsed
     earlier (see :mod:`orbitload.plans.refine`) instead of raw answers.
+    ``refresh`` loads every window from the refresh day of the parameter table on.
 
-    Raises :class:`LoadFailed` after logging when a load failed; its
+    Raises :class:`~orbitload.plans.runs.LoadFailed` after logging when a load failed; its
     ``results`` lists the loads that ran.
     """
     try:
         was_full = resolve_mode(store.read("load_params")).is_full
     except ControlError:
         was_full = False  # the feed load logs this failure itself
-    feed = load_feed(store, feed_responses, feed_run[0], feed_run[1], today, on_problem="stop", clock=clock,
-                     refined=refined)
-    results = [feed]
-    if not feed.succeeded:
-        raise LoadFailed(f"feed load failed: {feed.error}", results)
-    catalogue = load_catalog(store, browse_responses, catalogue_run[0], catalogue_run[1], clock=clock,
-                             refined=refined_catalogue)
-    results.append(catalogue)
-    if not catalogue.succeeded:
-        raise LoadFailed(f"catalogue load failed: {catalogue.error}", results)
+    results = in_turn(
+        lambda: load_feed(store, feed_responses, *feed_run, today, on_problem="stop", clock=clock, refined=refined, refresh=refresh),
+        lambda: load_catalog(store, browse_responses, *catalogue_run, clock=clock, refined=refined_catalogue))
     if was_full:
         store.set_params(promote_mode(store.read("load_params"), True))
     return results
@@ -63,8 +59,7 @@ def close_runs(warehouse: Warehouse, closures: DataFrame) -> DataFrame:
 
     Fails, changing nothing, when one run has two different closures.
     """
-    unique = distinct_closures(closures)
-    warehouse.replace("run_ledger", merge_closures(warehouse.read("run_ledger"), unique))
+    warehouse.close_runs(distinct_closures(closures))
     return warehouse.read("run_ledger")
 
 
@@ -85,6 +80,18 @@ def ensure_tables(warehouse: Warehouse) -> DataFrame:
     return warehouse.ensure_all(schemas.TABLES)
 
 
+def build_warehouse(warehouse: Warehouse, daily: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Replace the warehouse tables by what staging holds now; returns the close-approach fact.
+
+    The daily summary is made from the stored fact, so staging is compacted once.
+    """
+    warehouse.replace("fact_close_approach", close_approach_fact(daily))
+    fact = warehouse.read("fact_close_approach")
+    warehouse.replace("dim_body", warehouse_body_dim(daily, legacy))
+    warehouse.replace("daily_summary", daily_summary(fact))
+    return fact
+
+
 def roll_back_loads(warehouse: Warehouse, since: dt.datetime) -> DataFrame:
     """Undo every load started at ``since`` or later, so that its data can be fetched and staged again.
 
@@ -94,7 +101,7 @@ def roll_back_loads(warehouse: Warehouse, since: dt.datetime) -> DataFrame:
     """
     ledger = warehouse.read("run_ledger")
     undone = (F.col("run_start_ts") >= ntz(since)) & (F.col("run_status") == schemas.SUCCESS)
-    warehouse.replace("run_ledger", ledger.withColumn("run_status", F.when(undone, schemas.FAILED).otherwise(F.col("run_status"))))
+    warehouse.close_runs(ledger.where(undone).dropDuplicates(["run_id"]).withColumn("run_status", F.lit(schemas.FAILED)))
     reports = []
     for table, keys in (("stg_neo_daily", ["id", "date"]), ("stg_neo_legacy", ["id"])):
         rows, late = warehouse.read(table), F.coalesce(F.col("run_created_d") >= ntz(since), F.lit(False))

@@ -16,7 +16,6 @@ never in a DataFrame, a landed row or a ledger message.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import urllib.error
 import urllib.parse
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitload import schemas
+from orbitload.functions.time import utc_now
 from orbitload.operators.parse import whole_number
 
 Transport = Callable[[str, dict, float], "tuple[int | None, str | None]"]
@@ -61,20 +61,16 @@ class FetchSettings:
     concurrency: int = 4
 
 
-def _utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def _request(settings: FetchSettings, params: dict):
-    status, body, requested = None, None, _utc_now()
+    status, body, requested = None, None, utc_now()
     for attempt in range(settings.retries + 1):
-        requested = _utc_now()
+        requested = utc_now()
         status, body = settings.transport(settings.url, {**params, **settings.secret_params}, settings.timeout)
         if status is not None and status not in RETRY_STATUSES:
             break
         if attempt < settings.retries:
             time.sleep(settings.backoff * (2**attempt))
-    return requested, _utc_now(), status, body
+    return requested, utc_now(), status, body
 
 
 def _answers(plan: DataFrame, settings: FetchSettings, to_params, key_columns, schema: str) -> DataFrame:

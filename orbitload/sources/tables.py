@@ -1,13 +1,18 @@
 """Managed staging and control tables.
 
-Tables are Parquet tables registered in the session catalog under one
-namespace, each stored under ``<root>/<namespace>/<table>/<version>``.
+Tables of a file format such as Parquet are registered in the session catalog
+and partitioned by version and batch. Every append writes a batch of its own
+and publishes it, complete, by one catalog change; a load that dies while it
+writes or commits leaves files that no reader sees. ``replace`` publishes the
+new contents as the next version in the same way. Frames read earlier keep the
+files they were read with. One job at a time may replace a table; any number
+may append.
 
-* ``append`` is one Spark write job: its files become visible together at job
-  commit, so a crashed load leaves no partly written batch.
-* ``replace`` writes the new contents to a fresh location and only then points
-  the table at it (``ALTER TABLE ... SET LOCATION``), so readers never see a
-  half-written table and the old version stays intact until the swap.
+Table formats with commits of their own are left to do all this themselves.
+
+The ledger is only appended to: the closing of a run is a row of
+``ledger_closures``, which is merged in when the ledger is read, so loads that
+run side by side do not undo each other's entries.
 
 The root defaults to a folder inside ``spark.checkpoint.dir``, the shared
 folder a cluster names for durable intermediate data.
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orbitload import schemas
+from orbitload.functions.time import ntz, utc_now
 from orbitload.operators.control import merge_closures
 from orbitload.session import checkpoint_root
 
@@ -49,22 +55,27 @@ def _ident(name: str) -> str:
     return name
 
 
+# Formats whose files only become a table by being listed in the catalog.
+FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv"}
+PARTITIONS = {"table_version": T.IntegerType(), "batch": T.StringType()}
+LEDGER, CLOSURES = "run_ledger", "ledger_closures"
+CLOSURE_LOG = T.StructType([*schemas.RUN_CLOSURES, T.StructField("logged_at", T.TimestampNTZType())])
+
+
 class Warehouse:
-    """Tables of one file format in one catalog namespace, rooted at a shared folder."""
+    """Tables of one format in one catalog namespace, rooted at a shared folder."""
 
     def __init__(self, spark: SparkSession, namespace: str, root: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.namespace = _ident(namespace)
         self.file_format = file_format
         self.root = (root or f"{checkpoint_root(spark)}/warehouse").rstrip("/")
+        self._locations: dict[str, str] = {}
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
 
     def table(self, name: str) -> str:
         return f"{self.namespace}.{_ident(name)}"
 
-    def _new_location(self, name: str) -> str:
-        return f"{self.root}/{self.namespace}/{name}/v-{uuid.uuid4().hex}"
-
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.table(name))
 
@@ -81,42 +92,91 @@ class Warehouse:
         made = [(name, self.ensure(name, schema)) for name, schema in tables.items()]
         return self.spark.createDataFrame(made, "table_name string, created boolean")
 
-    def read(self, name: str) -> DataFrame:
-        """Current contents of ``name``.
-
-        The cached file listing is refreshed first: streams write through
-        their own session, whose commits this session's cache does not see.
-        """
+    def _location(self, name: str) -> str:
+        if name not in self._locations:
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table(name)}")
+            self._locations[name] = described.where("col_name = 'Location'").first()["data_type"]
+        return self._locations[name]
+
+    def _published(self, name: str) -> tuple[int, list[str]]:
+        """The current version of a table and the folders of its batches."""
+        folders = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.table(name)}").collect()]
+        versions = [int(folder.split("/")[0].split("=")[1]) for folder in folders]
+        current = max(versions, default=0)
+        return current, [folder for folder, version in zip(folders, versions) if version == current]
+
+    def _write(self, location: str, version: int, frame: DataFrame) -> str:
+        """Write a batch, which nobody sees yet, and return its partition."""
+        batch = uuid.uuid4().hex
+        frame.write.format(self.file_format).save(f"{location}/table_version={version}/batch={batch}")
+        return f"PARTITION (table_version = {version}, batch = '{batch}')"
+
+    def _stored(self, name: str) -> DataFrame:
+        # The cached table is refreshed first: streams write through their own session.
         self.spark.catalog.refreshTable(self.table(name))
-        return self.spark.table(self.table(name))
+        table = self.spark.table(self.table(name))
+        if self.file_format not in FILE_FORMATS:
+            return table
+        schema = T.StructType([field for field in table.schema if field.name not in PARTITIONS])
+        folders = [f"{self._location(name)}/{folder}" for folder in self._published(name)[1]]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.format(self.file_format).schema(schema).load(folders)
+
+    def read(self, name: str) -> DataFrame:
+        """Current contents of ``name``; of the ledger, with all runs closed that have been."""
+        stored = self._stored(name)
+        if name != LEDGER or not self.exists(CLOSURES):
+            return stored
+        newest = self._stored(CLOSURES).groupBy("run_id").agg(
+            F.max_by(F.struct(*schemas.RUN_CLOSURES.names), "logged_at").alias("closure"))
+        return merge_closures(stored, newest.select("closure.*"))
 
     def append(self, name: str, frame: DataFrame) -> None:
-        """Append ``frame`` (columns matched by name to the table's order)."""
-        columns = self.read(name).columns
-        frame.select(*columns).write.insertInto(self.table(name))
+        """Append ``frame`` (columns matched by name to the table's order), all of it or nothing."""
+        frame = frame.select(*self._stored(name).columns)
+        if self.file_format in FILE_FORMATS:
+            batch = self._write(self._location(name), self._published(name)[0], frame)
+            self.spark.sql(f"ALTER TABLE {self.table(name)} ADD {batch}")
+        else:
+            frame.write.insertInto(self.table(name))
 
     def create(self, name: str, frame: DataFrame) -> None:
         """Register a new table holding ``frame``; fails if it exists."""
-        location = self._new_location(name)
-        frame.write.format(self.file_format).save(location)
-        self.spark.catalog.createTable(self.table(name), path=location, schema=frame.schema, source=self.file_format)
+        location = f"{self.root}/{self.namespace}/{_ident(name)}"
+        if self.file_format not in FILE_FORMATS:
+            frame.write.format(self.file_format).option("path", location).saveAsTable(self.table(name))
+            return
+        batch = self._write(location, 0, frame)
+        columns = T.StructType([*(T.StructField(f.name, f.dataType) for f in frame.schema),
+                                *(T.StructField(*partition) for partition in PARTITIONS.items())])
+        self.spark.sql(f"CREATE TABLE {self.table(name)} ({columns.toDDL()}) USING {self.file_format} "
+                       f"PARTITIONED BY ({', '.join(PARTITIONS)}) LOCATION '{location}'")
+        self.spark.sql(f"ALTER TABLE {self.table(name)} ADD {batch}")
 
     def replace(self, name: str, frame: DataFrame) -> None:
         """Swap the table's contents for ``frame`` once ``frame`` is fully written."""
         if not self.exists(name):
             self.create(name, frame)
             return
-        columns = self.read(name).columns
-        location = self._new_location(name)
-        frame.select(*columns).write.format(self.file_format).save(location)
-        self.spark.sql(f"ALTER TABLE {self.table(name)} SET LOCATION '{location}'")
-        self.spark.sql(f"REFRESH TABLE {self.table(name)}")
+        frame = frame.select(*self._stored(name).columns)
+        if self.file_format not in FILE_FORMATS:
+            frame.write.insertInto(self.table(name), overwrite=True)
+            return
+        version, folders = self._published(name)
+        batch = self._write(self._location(name), version + 1, frame)
+        self.spark.sql(f"ALTER TABLE {self.table(name)} ADD {batch}")
+        old = [f"PARTITION (table_version = {version}, batch = '{folder.split('batch=')[1]}')" for folder in folders]
+        if old:
+            self.spark.sql(f"ALTER TABLE {self.table(name)} DROP {', '.join(old)}")
+
+    def close_runs(self, closures: DataFrame) -> None:
+        """Log final run states, one for each run; a later one replaces those before."""
+        self.ensure(CLOSURES, CLOSURE_LOG)
+        self.append(CLOSURES, closures.withColumn("logged_at", ntz(utc_now())))
 
     def close_run(self, run_id: str, status: str, message: str | None, records: int, end_ts: dt.datetime) -> None:
-        closure = self.spark.createDataFrame(
-            [(run_id, status, message, int(records), end_ts)], schemas.RUN_CLOSURES
-        )
-        self.replace("run_ledger", merge_closures(self.read("run_ledger"), closure))
+        self.close_runs(self.spark.createDataFrame([(run_id, status, message, int(records), end_ts)], schemas.RUN_CLOSURES))
 
     def set_params(self, params: DataFrame) -> None:
         self.replace("load_params", params)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orbitload import schemas
 from orbitload.functions.time import micros_between
-from orbitload.operators.control import ControlError, merge_closures
+from orbitload.operators.control import ControlError
 from orbitload.operators.parse import feed_documents, feed_elements
 from orbitload.sources.tables import Warehouse
 from orbitload.streaming.loads import _run_stream, default_checkpoint
@@ -30,7 +30,7 @@ def stream_close_runs(warehouse: Warehouse, closures: DataFrame, checkpoint: str
         if clash:
             raise ControlError(f"run {clash[0]['run_id']} has conflicting closures")
         new = batch.distinct().exceptAll(applied.distinct())
-        warehouse.replace("run_ledger", merge_closures(warehouse.read("run_ledger"), new))
+        warehouse.close_runs(new)
         warehouse.append("closures_applied", new)
 
     _run_stream(closures, handle, checkpoint, f"close_runs_{warehouse.namespace}")

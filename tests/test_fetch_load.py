@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orbitload import schemas
+from orbitload.__main__ import main
 from orbitload.operators.reports import approach_reconciliation
 from orbitload.plans.fetch_load import fetch_and_load
 from orbitload.plans.nightly import roll_back_loads
@@ -88,3 +89,19 @@ def test_approaches_of_both_services(spark):
     found = approach_reconciliation(spark.createDataFrame(rows, schemas.STG_NEO_DAILY), spark.createDataFrame([page], schemas.BROWSE_RESPONSES))
     assert {tuple(r) for r in found.withColumn("day", F.dayofmonth("day")).collect()} == {
         ("a", 1, "Earth", True, True, 4.0, 5.0), ("a", 2, "Earth", False, True, None, 7.0), ("b", 1, None, True, False, None, None)}
+
+
+def test_one_command_fetches_and_loads(spark, monkeypatch, capsys):
+    def answers(url, params, timeout):
+        # On executors; a made-up service that only knows a made-up key.
+        return services(url, params, timeout) if params["api_key"] == "made-up-key" else (403, "{}")
+
+    monkeypatch.setenv("MADE_UP_KEY", "made-up-key")
+    wh = warehouse(spark, mode="DELTA", ledger=EARLIER)
+    command = ["fetch-load", "--namespace", wh.namespace, "--api-key-variable", "MADE_UP_KEY", "--today", "2024-01-03"]
+    assert main(command, answers) == 0
+    assert wh.read("stg_neo_daily").count() == 4 and wh.read("stg_neo_legacy").count() == 4
+    assert "made-up-key" not in capsys.readouterr().out
+    wh.replace("load_params", wh.read("load_params").where("false"))
+    assert main(command, answers) == 1
+    assert "FAILED" in capsys.readouterr().out

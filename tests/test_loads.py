@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from orbitload import schemas
 from orbitload.plans import catalog_load, feed_load, nightly
-from orbitload.plans.runs import LoadFailed
+from orbitload.plans.runs import LoadFailed, open_run
 from orbitload.sources.tables import Warehouse
+from tests.compare import outcome
 
 TODAY = dt.date(2024, 1, 21)
 START = dt.datetime(2024, 1, 20, 21, 0)
@@ -88,7 +89,9 @@ def test_full_load_then_replay_writes_nothing(spark):
 
 def test_stop_at_first_rejected_answer(spark):
     wh = warehouse(spark)
-    result = feed_load.load_feed(wh, landed_feed(spark, bad_middle=True), "r1", START, TODAY)
+    with pytest.raises(LoadFailed) as failed:
+        feed_load.load_feed(wh, landed_feed(spark, bad_middle=True), "r1", START, TODAY)
+    result = failed.value.results[-1]
     # Answers 1 and 2 landed before the rejected answer 3; answer 2 only repeats key a.
     assert result.run_status == "FAILED" and result.records_inserted == 4
     assert set(staged_keys(wh, "r1")) == {("a", dt.date(2024, 1, 1)), ("b", dt.date(2024, 1, 1)), ("c", dt.date(2024, 1, 2))}
@@ -119,7 +122,7 @@ def test_delta_scope_and_restart_law(spark):
         raise Crash("killed")
 
     wh = warehouse(spark, mode="DELTA", ledger=[last])
-    first = feed_load.load_feed(wh, landed_feed(spark), "k1", START, TODAY, on_problem="quarantine", slices=2, after_slice=crash)
+    first = outcome(feed_load.load_feed, wh, landed_feed(spark), "k1", START, TODAY, on_problem="quarantine", slices=2, after_slice=crash)
     assert first.run_status == "FAILED"
     assert ledger_row(wh, "k1").records_inserted == sum(staged_keys(wh, "k1").values()) > 0
     second = feed_load.load_feed(wh, landed_feed(spark), "k2", START, TODAY, on_problem="quarantine")
@@ -149,7 +152,7 @@ def test_catalogue_first_page_wins_and_resume(spark):
 def test_catalogue_fails_on_missing_page(spark):
     pages = spark.createDataFrame([browse(1, 0, ["a"], total=2)], schemas.BROWSE_RESPONSES)
     wh = warehouse(spark)
-    result = catalog_load.load_catalog(wh, pages, "c1", START)
+    result = outcome(catalog_load.load_catalog, wh, pages, "c1", START)
     assert result.run_status == "FAILED" and wh.read("stg_neo_legacy").count() == 0
 
 
@@ -200,3 +203,62 @@ def test_load_from_refined_answers_equals_load_from_raw(spark):
     feed_load.load_feed(wh, None, "ref", START, TODAY, on_problem="quarantine", refined=wh.read("feed_elements"))
     assert staged_keys(wh, "ref") == staged_keys(raw, "raw")
     assert sorted(r.reason for r in wh.read("feed_quarantine").collect()) == ["bad_number", "http_error"]
+
+
+def test_append_that_dies_before_it_is_published_leaves_nothing(spark, monkeypatch):
+    """A load killed between writing its files and publishing them; the retry stages every row once."""
+    wh = warehouse(spark)
+    write = wh._write
+
+    def dies(location, version, frame):
+        batch = write(location, version, frame)
+        if location.endswith("stg_neo_daily"):
+            raise KeyboardInterrupt
+        return batch
+
+    monkeypatch.setattr(wh, "_write", dies)
+    with pytest.raises(KeyboardInterrupt):
+        feed_load.load_feed(wh, landed_feed(spark), "r1", START, TODAY)
+    monkeypatch.undo()
+    assert wh.read("stg_neo_daily").count() == 0 and ledger_row(wh, "r1").run_status == schemas.IN_PROGRESS
+    assert feed_load.load_feed(wh, landed_feed(spark), "r2", START, TODAY).records_inserted == 7
+    assert wh.read("stg_neo_daily").count() == 7
+
+
+def test_interleaved_runs_keep_their_ledger_rows(spark):
+    wh = warehouse(spark)
+    other = Warehouse(spark, wh.namespace)
+    open_run(wh, "a", schemas.DAILY_LOAD, START)
+    before = wh.read("run_ledger")
+    open_run(other, "b", schemas.LEGACY_LOAD, START)
+    wh.close_run("a", "SUCCESS", "x" * 300, 3, START)
+    other.close_run("b", "FAILED", None, 0, START)
+    other.close_run("b", "SUCCESS", "again", 1, START)
+    found = {r.run_id: (r.run_status, r.run_message, r.records_inserted) for r in wh.read("run_ledger").collect()}
+    assert found == {"a": ("SUCCESS", "x" * 200, 3), "b": ("SUCCESS", "again", 1)}
+    assert [r.run_status for r in before.collect()] == [schemas.IN_PROGRESS]
+
+
+def test_warehouse_tables_from_staging(spark):
+    day, t0, t1 = W1, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    daily = [("a", day, "old", True, 1.0, 2.0, day, 5.0, 384400.0, "Earth", "r1", "L", t0),
+             ("a", day, "new", False, 1.0, 2.0, day, 9.0, 768800.0, "Earth", "r2", "L", t1),
+             ("b", day, "b", True, None, None, day, 7.0, None, None, "r1", "L", t0),
+             (None, day, "n", None, None, None, None, 99.0, 1.0, None, "r1", "L", t0)]
+    columns = ["id", "date", "name", "is_potentially_hazardous", "est_diameter_min", "est_diameter_max", "close_approach_date",
+               "velocity_kph", "miss_distance_km", "orbiting_body", "run_id", "run_name", "run_created_d"]
+    rows = [tuple(row[columns.index(c)] for c in schemas.STG_NEO_DAILY.names) for row in daily]
+    wh = warehouse(spark, staged=rows)
+    fact = nightly.build_warehouse(wh, wh.read("stg_neo_daily"), wh.read("stg_neo_legacy"))
+    # Of repeated keys, the fact keeps the row staged first and the dimension describes the last.
+    assert {(r.id, r.velocity_kph, r.miss_distance_lunar, r.source_run_id) for r in fact.collect()} == {("a", 5.0, 1.0, "r1"), ("b", 7.0, None, "r1")}
+    assert {(r.id, r.name, r.n_daily_rows) for r in wh.read("dim_body").collect()} == {("a", "new", 2), ("b", "b", 1)}
+    assert [tuple(r) for r in wh.read("daily_summary").collect()] == [(day, 2, 2, 384400.0, 7.0)]
+
+
+def test_missing_tables_are_created_once(spark):
+    wh = Warehouse(spark, f"t_{uuid.uuid4().hex[:10]}")
+    wh.create("load_params", spark.createDataFrame([("EXECUTION_MODE", "FULL")], schemas.LOAD_PARAMS))
+    made = dict(nightly.ensure_tables(wh).collect())
+    assert made == {name: name != "load_params" for name in schemas.TABLES}
+    assert not any(dict(nightly.ensure_tables(wh).collect()).values()) and wh.read("load_params").count() == 1
