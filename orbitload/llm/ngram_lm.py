@@ -1,31 +1,30 @@
 """An n-gram language model as a weighted backoff automaton, learned from and applied to whole corpora.
 
 Tokens are words in lower case and one end token for each text. States of the
-automaton are the frequent words, as the last word read. From a state, arcs
-lead along the word pairs seen, with smoothed probabilities; for any other word
-the failure arc is taken: its backoff weight, then the smoothed probability of
-the word by itself. One pass over a text from left to right adds up the log
-probabilities. All unseen words share the probability that absolute
-discounting leaves for them.
-
-All words of the corpus are counted and count in scores. Frequent ones (by
+automaton are all words seen, as the last word read. From a state, arcs lead
+along all word pairs seen, with smoothed probabilities; for any other word the
+failure arc is taken: its backoff weight, then the smoothed probability of the
+word by itself. All unseen words share the probability that absolute
+discounting leaves for them, and do not change the state's weights.
+
+The log probability of a text is the sum, over its tokens, of the failure
+weight and the word's own weight, and for each pair seen of what its arc adds
+to the two. So words and pairs are looked up each by itself. Frequent ones (by
 share of the corpus, so of a number known beforehand) are sent to every task;
-the others are looked up by a join, in which, being rare, no word is skewed.
+the others are looked up by a join, in which, being rare, none is skewed.
 
-Words are told apart by 64-bit hashes. A null or empty text is one end token.
-Without texts to learn from everything is unseen, with probability one.
-Repeated rows are scored alike; they count as often as they occur.
+Words and pairs are told apart by 64-bit hashes. A null or empty text is one
+end token. Without texts to learn from everything is unseen, with probability
+one. Repeated rows are scored alike; they count as often as they occur.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -33,106 +32,80 @@ from xxhash import xxh64_intdigest
 from orbitload.llm.batches import map_texts, raw, stored
 
 END = b"\n"  # no word, as words hold no white space
-FREQUENT = 200_000  # words of at least 1/200,000 of all tokens are sent to tasks
-STATES = 1_000  # words of at least 1/1,000 of all tokens are states
+FREQUENT = 200_000  # words and pairs of at least 1/200,000 of all tokens are sent to tasks
 CACHED_WORDS = 500_000
-COUNTED_WORDS = 1_000_000  # a task hands its counts on when it holds so many
+COUNTED_TOKENS = 4_000_000  # a task hands its counts on when it has read so many
+ODD = np.int64(-7046029254386353131)  # makes a pair's hash depend on the order of its words
 
 
 def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def word_hash(word: bytes) -> int:
-    """XXH64 as a signed long."""
-    return (xxh64_intdigest(word) ^ 1 << 63) - (1 << 63)
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (its hash) and ``n``, over all rows of the single column ``text``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(map(word_hash, seen), pa.int64()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-            seen.clear()
-            return out
-
-        for batch in batches:
-            for text in raw(batch.column(0)):
-                seen.update(tokens(text))
-                if len(seen) > COUNTED_WORDS:
-                    yield flush()
-        yield flush()
-
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-class Codes(dict):
-    """Number of each frequent word, most frequent first; other words give their hash."""
-
-    def __init__(self, frequent: np.ndarray):
-        super().__init__()
-        self.numbers = {h: i for i, h in enumerate(frequent.tolist())}
+class Hashes(dict):
+    """XXH64 of words as signed longs."""
 
     def __missing__(self, word: bytes) -> int:
-        h = word_hash(word)
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = code = self.numbers.get(h, h)
-        return code
+        self[word] = found = (xxh64_intdigest(word) ^ 1 << 63) - (1 << 63)
+        return found
 
     def of(self, text: bytes) -> np.ndarray:
         words = tokens(text)
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def pair_counts(texts: DataFrame, frequent: Broadcast, states: int) -> DataFrame:
-    """How often each state (-1: any other word) is followed by each state, over all rows of ``text``.
+def pair_hashes(words: np.ndarray) -> np.ndarray:
+    """Hash of each word of a text with the one before it; before the first stands the end token."""
+    return np.roll(words, 1) * ODD + words
 
-    A text starts in the state of the end token.
-    """
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``pair, before, word`` (hashes) and ``n`` of all word pairs, over all rows of the single column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, seen = Codes(frequent.value[0]), np.zeros((states + 1) ** 2, np.int64)
+        hashes, read, size = Hashes(), [], 0
+
+        def flush() -> pa.RecordBatch:
+            before, word, pair = (np.concatenate([np.empty(0, np.int64), *map(f, read)]) for f in (lambda w: np.roll(w, 1), np.asarray, pair_hashes))
+            read.clear()
+            pair, first, n = np.unique(pair, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([*map(pa.array, (pair, before[first], word[first], n))], ["pair", "before", "word", "n"])
+
         for batch in batches:
             for text in raw(batch.column(0)):
-                found = codes.of(text)
-                found = np.where((found >= 0) & (found < states), found, states)
-                np.add.at(seen, np.roll(found, 1) * (states + 1) + found, 1)
-        pairs = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(seen[pairs])], ["pair", "n"])
+                read.append(hashes.of(text))
+                size += len(read[-1])
+                if size >= COUNTED_TOKENS:
+                    yield flush()
+                    size = 0
+        yield flush()
 
-    return texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count, "pair long, before long, word long, n long")
+    return found.groupBy("pair", "before", "word").agg(F.sum("n").alias("n"))
 
 
-def discount_of(once: int, twice: int) -> float:
-    """What absolute discounting takes from each count, by how many n-grams are seen once and twice."""
+def discount_of(counts: DataFrame) -> float:
+    """What absolute discounting takes from each count ``n``, by how many are one and two."""
+    once, twice = counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     return min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
 
 
-class Automaton:
-    """Log probabilities of arcs between states, of failure arcs, and of words by themselves."""
+class Weights:
+    """Looks up the ``base`` and ``score`` of frequent words or pairs."""
 
-    def __init__(self, words: np.ndarray, total: int, distinct: int, discount: float, pairs: np.ndarray):
-        self.alone = np.log10((words - discount) / total)
-        self.states = len(pairs) - 1
-        n = self.states
-        context = np.maximum(pairs[:n].sum(axis=1, keepdims=True), 1)
-        direct = np.maximum(pairs[:n, :n] - discount_of((pairs[:n, :n] == 1).sum(), (pairs[:n, :n] == 2).sum()), 0) / context
-        back = 1 - direct.sum(axis=1, keepdims=True)
-        self.arcs = np.log10(direct + back * 10 ** self.alone[:n]).astype(np.float32)
-        self.failure = np.append(np.log10(back[:, 0]), 0.0)
+    def __init__(self, table: pa.Table):
+        self.keys, self.base, self.score = (table.column(c).to_numpy() for c in ("key", "base", "score"))
 
-    def read(self, codes: np.ndarray) -> tuple[float, np.ndarray]:
-        """Log10 probability of a text but for its rare words by themselves, and those words."""
-        frequent = (codes >= 0) & (codes < len(self.alone))
-        here = np.where(frequent & (codes < self.states), codes, self.states)
-        before = np.roll(here, 1)
-        along = (before < self.states) & (here < self.states)
-        score = self.arcs[before[along], here[along]].sum(dtype=float) + self.failure[before[~along]].sum()
-        return float(score + self.alone[codes[frequent & ~along]].sum()), codes[~frequent]
+    def read(self, keys: np.ndarray) -> tuple[int, float, float, np.ndarray]:
+        """How many keys are frequent, the sums of their weights, and the other keys."""
+        if not len(self.keys):
+            return 0, 0.0, 0.0, keys
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        frequent = self.keys[at] == keys
+        at = at[frequent]
+        return len(at), float(self.base[at].sum()), float(self.score[at].sum()), keys[~frequent]
 
 
 def score_documents(docs: DataFrame, learn: str) -> DataFrame:
@@ -141,32 +114,39 @@ def score_documents(docs: DataFrame, learn: str) -> DataFrame:
     ``base_score`` is that of single words with one added to each count.
     """
     spark = docs.sparkSession
-    texts = docs.where(learn).select("text")
-    counts = stored(word_counts(texts), "word-counts")
-    total, distinct, once, twice = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    discount = discount_of(once, twice)
-    unseen = math.log10(discount * distinct / total) if total else 0.0
-    frequent = counts.where(F.col("n") * FREQUENT >= total).orderBy(F.desc("n"), "word").toArrow()
-    words, times = (frequent.column(c).to_numpy() for c in ("word", "n"))
-    states = int((times * STATES >= total).sum())
-    sent = spark.sparkContext.broadcast((words, times))
-    pairs = np.zeros((states + 1) ** 2)
-    if states:
-        found = pair_counts(texts, sent, states).toArrow()
-        pairs[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    pairs = spark.sparkContext.broadcast(pairs.reshape(states + 1, states + 1))
+    pairs = stored(pair_counts(docs.where(learn).select("text")), "pair-counts")
+    # Each word is followed by one word each time it occurs, so that pairs tell all about words.
+    sides = F.array(F.struct("word", "n", F.lit(0).cast("long").alias("followers")),
+                    F.struct(F.col("before").alias("word"), F.lit(0).cast("long").alias("n"), F.lit(1).cast("long").alias("followers")))
+    words = stored(pairs.select(F.inline(sides)).groupBy("word").agg(F.sum("n").alias("n"), F.sum("followers").alias("followers")), "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    alone, along = discount_of(words), discount_of(pairs)
+    unseen = math.log10(alone * distinct / total) if total else 0.0
     scale = math.log10(total + distinct + 1)
 
+    # Weights are what a known word or pair adds to those of an unseen one.
+    n = F.col("n")
+    word_weights = words.select(
+        F.col("word").alias("key"), "n", F.lit(1).alias("known"), F.log10(n + 1.0).alias("base"),
+        (F.log10(along * F.col("followers") / n) + F.log10((n - alone) / max(total, 1)) - unseen).alias("score"))
+
+    def arc_weights(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(words.select(F.col("word").alias("before"), "followers"), "before").join(
+            words.select("word", F.col("n").alias("times")), "word")
+        arc = 1 + (n - along) * total / (along * F.col("followers") * (F.col("times") - alone))
+        return both.select(F.col("pair").alias("key"), "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.log10(arc).alias("score"))
+
+    frequent = n * FREQUENT >= total
+    sent = spark.sparkContext.broadcast([w.orderBy("key").toArrow() for w in (word_weights.where(frequent), arc_weights(pairs.where(frequent)))])
+
     def start():
-        codes, automaton = Codes(sent.value[0]), Automaton(sent.value[1], max(total, 1), distinct, discount, pairs.value)
-        base = np.log10(sent.value[1] + 1.0) - scale
+        hashes, (by_word, by_pair) = Hashes(), map(Weights, sent.value)
 
         def one(text: bytes):
-            read = codes.of(text)
-            score, rare = automaton.read(read)
-            known = read[(read >= 0) & (read < len(base))]
-            return len(read), len(known), float(base[known].sum()), score, rare
+            read = hashes.of(text)
+            known, base, score, rare_words = by_word.read(read)
+            _, _, arcs, rare_pairs = by_pair.read(pair_hashes(read))
+            return len(read), known, base - scale * len(read), score + arcs + unseen * len(read), np.concatenate([rare_words, rare_pairs])
 
         return lambda texts: list(zip(*map(one, raw(texts)))) or [[]] * 5
 
@@ -174,11 +154,9 @@ def score_documents(docs: DataFrame, learn: str) -> DataFrame:
                        "n_tokens long, n_known long, base_score double, score double, rare array<long>",
                        keep=["doc_id", "held_out"])
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "partly-scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    rare = rare.groupBy("row").agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10(n + 1.0) - scale).alias("rare_base"),
-        F.sum(F.when(n > 0, F.log10((n - discount) / max(total, 1))).otherwise(unseen)).alias("rare_score"))
+    weights = word_weights.where(~frequent).union(arc_weights(pairs.where(~frequent))).drop("n")
+    rare = scored.select("row", F.explode("rare").alias("key")).join(weights, "key").groupBy("row").agg(
+        F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
     add = lambda a, b: (F.col(a) + F.coalesce(F.col(b), F.lit(0))).alias(a)
     return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", add("n_known", "rare_known"), F.lit(total).cast("long").alias("train_tokens"),

@@ -40,6 +40,31 @@ def test_probabilities_of_the_next_word_add_up_to_one(spark):
     assert sum(10 ** scores[40 + i] for i in range(len(vocabulary) + 1)) <= 1 + 1e-6
 
 
+def test_all_word_pairs_are_learned(spark):
+    # Every word is rare, and each has its own successor.
+    pairs = [f"left{i} right{i}" for i in range(1500)]
+    texts = [" ".join(random.Random(seed).sample(pairs, 1500)) for seed in range(4)]
+    swapped = " ".join(f"left{i} right{(i + 1) % 1500}" for i in range(1500))
+    rows = ngram_lm.score_documents(documents(spark, [*texts, " ".join(pairs), swapped]), "doc_id < 4").orderBy("doc_id").collect()
+    assert math.isclose(rows[4].base_score, rows[5].base_score)
+    assert rows[4].score > rows[5].score + 1500
+
+    read = [t.split() + ["\n"] for t in texts]
+    words = Counter(w for ws in read for w in ws)
+    seen = Counter(p for ws in read for p in zip([ws[-1], *ws], ws))
+    followers = Counter(a for a, _ in seen)
+
+    def discount(counts):
+        once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
+        return min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
+
+    one, two = discount(words), discount(seen)
+    for row, text in zip(rows[3:], [texts[3], " ".join(pairs), swapped], strict=True):
+        ws = text.split() + ["\n"]
+        chance = lambda a, b: (max(seen[a, b] - two, 0) + two * followers[a] * (words[b] - one) / words.total()) / words[a]
+        assert math.isclose(row.score, sum(math.log10(chance(a, b)) for a, b in zip([ws[-1], *ws], ws)), rel_tol=1e-9)
+
+
 def test_language_model_on_odd_rows(spark):
     docs = odd_documents(spark)
     assert ngram_lm.score_documents(docs, LEARN).count() == docs.count()
