@@ -78,6 +78,13 @@ def test_checksums_and_context_add_spans(spark):
     assert [[s.kind for s in r.pii] for r in rows] == [["iban"], [], ["national_id"], []]
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    number = "DE89 3704 0044 0532 0130 00"
+    texts = [f"to {n}{after}" for n in (number, number.replace(" ", "")) for after in (" BIC COBADEFF", " EUR 500", " 17", ", thanks", "")]
+    rows = pii.find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[r.text[s.start:s.end] for s in r.pii if s.kind == "iban"] for r in rows] == [[number]] * 5 + [[number.replace(" ", "")]] * 5
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     long = documents(spark, ["1 " * 50_000, "a." * 50_000, "a@" + "b." * 50_000, "1" * 100_000], first=50)
