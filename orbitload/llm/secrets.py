@@ -10,7 +10,7 @@ method.
 
 Random tokens have p-values spread evenly, ordinary ones near zero. For each
 encoding and length class the upper half of the p-values therefore tells how
-many tokens are random, and the lowest cut-off is taken at which the share of
+many tokens are random (each distinct one counted once, however often it occurs), and the lowest cut-off is taken at which the share of
 ordinary tokens among those reported stays below a limit. Short tokens, on
 which the tests have little power, so get a stricter cut-off than long ones.
 
@@ -88,7 +88,7 @@ def serial_correlation(codes: Column, k: Column) -> Column:
 
 
 def tested_tokens(body: Column) -> Column:
-    """Spans of kind ``random`` of all long tokens, each with its class and the battery's p-value."""
+    """Spans of kind ``random`` of all long tokens, each with its hash, its class and the battery's p-value."""
     def read(span: Column) -> Column:
         value = F.substring(body, span["start"] + 1, span["end"] - span["start"])
         value = F.translate(value, "-_", "+/")
@@ -108,12 +108,12 @@ def tested_tokens(body: Column) -> Column:
         z = uniformity(x["value"], x["alphabet"])
         uneven = F.when(z > 0, tail(z) / 2).otherwise(1 - tail(z) / 2)
         logs = -F.log(uneven) - F.log(tail(runs(x["codes"], k))) - F.log(tail(serial_correlation(x["codes"], k)))
-        return F.struct(x["span"].alias("span"), logs.alias("logs"),
+        return F.struct(x["span"].alias("span"), logs.alias("logs"), F.xxhash64(x["value"]).alias("hash"),
                         F.concat_ws(" ", x["encoding"], F.floor(2 * F.log2(F.length(x["value"])))).alias("class"))
 
     def combine(x: Column) -> Column:
         p = F.exp(-x["logs"]) * (1 + x["logs"] + x["logs"] * x["logs"] / 2)
-        return F.struct(x["span"].alias("span"), x["class"].alias("class"), p.alias("p"))
+        return F.struct(x["span"].alias("span"), x["hash"].alias("hash"), x["class"].alias("class"), p.alias("p"))
 
     tokens = spans(body, TOKEN, 3, "random")
     for step in (read, number, test, combine):
@@ -128,7 +128,8 @@ def cut_offs(tokens: DataFrame, false_share: float) -> dict[str, float]:
     """
     step = F.least(F.floor(F.col("token.p") * STEPS), F.lit(STEPS - 1))
     counts: dict[str, list[int]] = {}
-    for row in tokens.groupBy(F.col("token.class").alias("class"), step.alias("step")).count().collect():
+    distinct = tokens.select("token.hash", "token.class", step.alias("step")).distinct()
+    for row in distinct.groupBy("class", "step").count().collect():
         counts.setdefault(row["class"], [0] * STEPS)[row["step"]] = row["count"]
     found = {}
     for name, seen in counts.items():

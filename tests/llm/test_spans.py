@@ -4,6 +4,8 @@ import random
 import re
 import string
 
+from pyspark.sql import functions as F
+
 from orbitload.llm import pii, secrets
 
 from .rows import documents, odd_documents, prose
@@ -85,6 +87,15 @@ def test_account_numbers_end_before_the_next_word(spark):
     assert [[r.text[s.start:s.end] for s in r.pii if s.kind == "iban"] for r in rows] == [[number]] * 5 + [[number.replace(" ", "")]] * 5
 
 
+def test_copies_of_a_key_do_not_hide_it(spark):
+    draw = random.Random(4)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=40)) for _ in range(400)]
+    tested = documents(spark, keys).select("text", F.explode(secrets.tested_tokens(F.col("text"))).alias("token")).select("text", "token.p").collect()
+    often = min(tested, key=lambda r: abs(r.p - 0.12)).text
+    rows = secrets.find_secrets(documents(spark, [*keys, *[often] * 800])).where("size(secrets) > 0").collect()
+    assert sum(r.text == often for r in rows) == 801 and len(rows) >= 0.95 * 1200
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     long = documents(spark, ["1 " * 50_000, "a." * 50_000, "a@" + "b." * 50_000, "1" * 100_000], first=50)
