@@ -6,9 +6,9 @@ removed, and a document of which too little is left is rejected. Documents of
 few words, or mostly of repeated passages, are rejected by themselves.
 
 What counts is *distinct* documents. Lines in many documents are candidates; a
-document made mostly of candidates is a copy or a shell and does not count, and
-a candidate is boilerplate if enough other documents hold it. So the lines of
-an article with a thousand copies stay, a licence line under a thousand
+document with next to nothing but candidates may be a copy and does not count,
+and a candidate is boilerplate if enough other documents hold it. So the lines
+of an article with a thousand copies stay, a licence line under a thousand
 articles goes, and so do documents that are little but such lines.
 
 A null text has no words and fails the rules. Documents of a null host share
@@ -67,16 +67,17 @@ def document_lines(text: Column) -> Column:
         (F.size(F.split(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")), " "))).alias("words")))
 
 
-def boilerplate(features: DataFrame, most_documents: int) -> DataFrame:
+def boilerplate(features: DataFrame, most_documents: int, least_left: float) -> DataFrame:
     """``row, hash, words`` of lines that over ``most_documents`` distinct documents of their host hold.
 
+    Documents of which candidates leave less than ``least_left`` do not count.
     ``features`` has columns ``row, host, lines, n_words``.
     """
     each = features.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
     often = each.groupBy("host", "hash").count().where(F.col("count") > most_documents).select("host", "hash")
     found = features.select("row", "host", "n_words", F.inline("lines")).join(often, ["host", "hash"])
     found = found.groupBy("row", "host", "n_words", "hash").agg(F.sum("words").alias("words"))
-    own = F.sum("words").over(Window.partitionBy("row")) < F.col("n_words") / 2
+    own = F.col("n_words") - F.sum("words").over(Window.partitionBy("row")) >= least_left * F.col("n_words")
     found = stored(found.withColumn("own", own), "frequent-lines")
     spread = found.groupBy("host", "hash").agg(F.count_if("own").alias("documents")).where(F.col("documents") > most_documents)
     return found.join(spread, ["host", "hash"]).select("row", "hash", "words")
@@ -96,7 +97,7 @@ def judge(docs: DataFrame, most_documents: int = 100, least_left: float = 0.2) -
                          "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long",
                          keep=["doc_id", "host", "content", "lines"])
     features = stored(features.withColumn("row", F.monotonically_increasing_id()), "line-features")
-    removed = boilerplate(features, most_documents).groupBy("row").agg(
+    removed = boilerplate(features, most_documents, least_left).groupBy("row").agg(
         F.collect_set("hash").alias("removed"), F.sum("words").alias("gone"))
     failed = F.expr(f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > 30 * n_words")
     left = F.col("n_words") - F.coalesce("gone", F.lit(0))
