@@ -1,7 +1,7 @@
 """Quality rules for documents, led by how often their lines occur across documents.
 
 Lines are normalised (lower case, digits as 0, single spaces) and hashed. A line
-that stands in many distinct documents of one host is boilerplate: it is
+that stands in a large share of one host's distinct documents is boilerplate: it is
 removed, and a document of which too little is left is rejected. Documents of
 few words, or mostly of repeated passages, are rejected by themselves.
 
@@ -67,23 +67,32 @@ def document_lines(text: Column) -> Column:
         (F.size(F.split(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " ")), " "))).alias("words")))
 
 
-def boilerplate(features: DataFrame, most_documents: int, least_left: float) -> DataFrame:
-    """``row, hash, words`` of lines that over ``most_documents`` distinct documents of their host hold.
+def boilerplate(features: DataFrame, most_documents: int, most_share: float, least_left: float) -> DataFrame:
+    """``row, hash, words`` of lines that too many distinct documents of their host hold.
 
+    These are over ``most_share`` of the host's distinct documents, and over ``most_documents``.
     Documents of which candidates leave less than ``least_left`` do not count.
     ``features`` has columns ``row, host, lines, n_words``.
     """
-    each = features.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    often = each.groupBy("host", "hash").count().where(F.col("count") > most_documents).select("host", "hash")
-    found = features.select("row", "host", "n_words", F.inline("lines")).join(often, ["host", "hash"])
-    found = found.groupBy("row", "host", "n_words", "hash").agg(F.sum("words").alias("words"))
+    body = F.xxhash64("lines.hash").alias("body")
+    limits = features.select("host", body).distinct().groupBy("host").agg(
+        F.greatest(F.lit(most_documents), most_share * F.count("*")).alias("most"))
+    limits = stored(limits, "host-limits")
+
+    def frequent(lines: DataFrame) -> DataFrame:
+        counts = lines.groupBy("host", "hash").count().where(F.col("count") > most_documents)
+        return counts.join(limits, "host").where(F.col("count") > F.col("most")).select("host", "hash")
+
+    often = frequent(features.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash")))
+    found = features.select("row", "host", "n_words", body, F.inline("lines")).join(often, ["host", "hash"])
+    found = found.groupBy("row", "host", "n_words", "body", "hash").agg(F.sum("words").alias("words"))
     own = F.col("n_words") - F.sum("words").over(Window.partitionBy("row")) >= least_left * F.col("n_words")
     found = stored(found.withColumn("own", own), "frequent-lines")
-    spread = found.groupBy("host", "hash").agg(F.count_if("own").alias("documents")).where(F.col("documents") > most_documents)
+    spread = frequent(found.where("own").select("host", "hash", "body").distinct())
     return found.join(spread, ["host", "hash"]).select("row", "hash", "words")
 
 
-def judge(docs: DataFrame, most_documents: int = 100, least_left: float = 0.2) -> DataFrame:
+def judge(docs: DataFrame, most_documents: int = 5, most_share: float = 0.05, least_left: float = 0.2) -> DataFrame:
     """Features and verdict of every document, from columns ``doc_id, source, text``.
 
     ``removed`` lists the hashes of its boilerplate lines; ``kept`` is false if
@@ -97,7 +106,7 @@ def judge(docs: DataFrame, most_documents: int = 100, least_left: float = 0.2) -
                          "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long",
                          keep=["doc_id", "host", "content", "lines"])
     features = stored(features.withColumn("row", F.monotonically_increasing_id()), "line-features")
-    removed = boilerplate(features, most_documents, least_left).groupBy("row").agg(
+    removed = boilerplate(features, most_documents, most_share, least_left).groupBy("row").agg(
         F.collect_set("hash").alias("removed"), F.sum("words").alias("gone"))
     failed = F.expr(f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > 30 * n_words")
     left = F.col("n_words") - F.coalesce("gone", F.lit(0))
