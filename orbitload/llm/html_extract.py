@@ -7,7 +7,8 @@ used to extract every page of the host again. A page without that path falls
 back to its own best container.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments are left out, by element and by class or id.
+reader comments are left out, by element and by class or id. What holds most of
+a page's text is not left out for its class or id.
 
 A null or empty page, or one without text, gives an empty text. Pages without a
 host vote together. Repeated rows are treated alike, and an empty table gives
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html import unescape
 from itertools import chain
 from typing import NamedTuple
@@ -33,9 +35,12 @@ MARKUP = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\s(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)?)/?>?", re.S | re.I)
 NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 LEFT_OUT = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
+# One class or id, which may go on with a word for a part of the page. "has-sidebar" and the like tell of the element's surroundings.
 LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|header|footer|sidebar|related|share|sharing|social|comments?|replies|disqus|login|search)(?:$|[\s_-])", re.I)
+    r"(?<!\S)(?!(?:\S*[_-])?(?:has|no|with|without)[_-])(?:\S*[_-])?"
+    r"(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
+    r"|nav|navbar|navigation|menu|breadcrumbs?|header|footer|sidebar|related|share|sharing|social|comments?|replies|disqus|login|search)"
+    r"(?:[_-](?:area|bar|block|bottom|box|buttons?|form|items?|left|links?|list|posts?|right|section|slot|top|widgets?|[0-9x]+))*(?!\S)", re.I)
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
@@ -43,29 +48,54 @@ CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 ENDS = {"p": ({"p"}, CONTAINERS), "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
 LEAST_SHARE = 0.8  # of a page's text that its container holds
+LEAST_CHARS = 40  # of a block that is content by its length
 
 
 class Element(NamedTuple):
     tag: str
     path: str
     left_out: bool
+    named: int  # the innermost element around it, or itself, that may be left out for its name; 0: none
+
+
+class Block(NamedTuple):
+    path: str
+    text: str
+    content: bool
 
 
 def names_of(attributes: str) -> str:
     return " ".join("".join(found) for found in NAMES.findall(attributes))
 
 
-def blocks(html: str) -> list[tuple[str, str]]:
-    """Container path and text of each block of text that is not left out, in page order."""
-    found: list[tuple[str, str]] = []
-    stack = [Element("", "", False)]
-    pieces: list[str] = []
+def left_out_by_name(outer: list[int], pieces: Iterable[tuple[int, str]]) -> list[bool]:
+    """For each named element whether it is left out: if it, or one around it, holds at most half of the text.
+
+    ``outer`` gives the named element around each, which comes before it.
+    """
+    held = [0] * len(outer)
+    for named, text in pieces:
+        held[named] += len(text.strip())
+    for i in range(len(outer) - 1, 0, -1):
+        held[outer[i]] += held[i]
+    out = [False]
+    for i in range(1, len(outer)):
+        out.append(out[outer[i]] or 2 * held[i] <= held[0])
+    return out
+
+
+def blocks(html: str) -> list[Block]:
+    """Each block of text that is not left out, in page order."""
+    found: list[tuple[str, bool, list[tuple[int, str]]]] = []
+    stack = [Element("", "", False, 0)]
+    outer = [0]
+    pieces: list[tuple[int, str]] = []
 
     def end_block() -> None:
-        text = " ".join(unescape("".join(pieces)).split())
+        if any(text and not text.isspace() for _, text in pieces):
+            path = next((e.path for e in reversed(stack) if e.tag in CONTAINERS), "")
+            found.append((path, stack[-1].tag == "h1", pieces.copy()))
         pieces.clear()
-        if text:
-            found.append((next((e.path for e in reversed(stack) if e.tag in CONTAINERS), ""), text))
 
     def close(tags: set[str], within: set[str]) -> None:
         for i in range(len(stack) - 1, 0, -1):
@@ -78,7 +108,7 @@ def blocks(html: str) -> list[tuple[str, str]]:
     at = 0
     for mark in chain(MARKUP.finditer(html), [None]):
         if not stack[-1].left_out:
-            pieces.append(html[at:mark.start() if mark else len(html)])
+            pieces.append((stack[-1].named, html[at:mark.start() if mark else len(html)]))
         if not mark:
             break
         at, tag, attributes = mark.end(), (mark["tag"] or "").lower(), mark["attributes"] or ""
@@ -88,27 +118,32 @@ def blocks(html: str) -> list[tuple[str, str]]:
         if not inline:
             end_block()
         elif tag == "br":
-            pieces.append(" ")
+            pieces.append((parent.named, " "))
         if mark["close"]:
             close({tag}, CONTAINERS if inline else set())
         elif tag not in EMPTY:
             close(*ENDS.get(tag, (set(), set())))
             parent, names = stack[-1], names_of(attributes)
-            out = parent.left_out or tag in LEFT_OUT or tag not in ("html", "body", "main", "article") and bool(LEFT_OUT_NAMES.search(names))
-            if not inline or out:
+            out, named = parent.left_out or tag in LEFT_OUT, parent.named
+            if not out and tag not in ("html", "body", "main", "article") and LEFT_OUT_NAMES.search(names):
+                outer.append(named)
+                named = len(outer) - 1
+            if not inline or out or named != parent.named:
                 path = parent.path if inline else f"{parent.path}/{'.'.join([tag, *re.sub('[0-9]+', '#', names).lower().split()])}"
-                stack.append(Element(tag, path, out))
+                stack.append(Element(tag, path, out, named))
     end_block()
-    return found
+    gone = left_out_by_name(outer, chain.from_iterable(pieces for _, _, pieces in found))
+    texts = (" ".join(unescape("".join(text for named, text in pieces if not gone[named])).split()) for _, _, pieces in found)
+    return [Block(path, text, heading or len(text) >= LEAST_CHARS) for (path, heading, _), text in zip(found, texts) if text]
 
 
-def best_container(parts: list[tuple[str, str]]) -> tuple[str, float]:
+def best_container(parts: list[Block]) -> tuple[str, float]:
     """The innermost path that holds most of a page's text, and how much of it."""
     held: Counter[str] = Counter()
-    for path, text in parts:
+    for path, text, _ in parts:
         for end in [i for i, c in enumerate(path) if c == "/"][1:] + [len(path)]:
             held[path[:end]] += len(text)
-    total = sum(len(text) for _, text in parts)
+    total = sum(len(text) for _, text, _ in parts)
     fit = [path for path, n in held.items() if n >= LEAST_SHARE * total]
     best = max(fit, key=lambda path: (path.count("/"), path), default="")
     return best, held[best] / total if total else 0.0
@@ -118,7 +153,7 @@ def main_text(html: str, container: str | None) -> str:
     """The blocks inside ``container``, or inside the page's own best one where it has none of that path."""
     parts = blocks(html)
     for path in (container, best_container(parts)[0]):
-        inside = [text for at, text in parts if path is not None and f"{at}/".startswith(f"{path}/")]
+        inside = [text for at, text, _ in parts if path is not None and f"{at}/".startswith(f"{path}/")]
         if inside:
             return "\n".join(inside)
     return ""
