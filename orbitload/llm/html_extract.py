@@ -1,10 +1,10 @@
 """Main text of web pages, by containers that the pages of a host agree on.
 
-Every page's text blocks are scored for the element that contains them, named
-by its generalised path of tags and classes (numbers as ``#``). The pages of a
-host vote on these paths with the share of their text; the winning path is then
-used to extract every page of the host again. A page without that path falls
-back to its own best container.
+A page's container is the smallest element that holds all its content: main
+headings and blocks of some length. It is named by its generalised path of tags
+and classes (numbers as ``#``). The pages of a host vote on these paths with
+the share of their text; the winning path is then used on every page of the
+host where it holds all content, and the page's own container on the others.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out, by element and by class or id. What holds most of
@@ -18,10 +18,10 @@ an empty result.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable
 from html import unescape
 from itertools import chain
+from os.path import commonprefix
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -47,7 +47,6 @@ CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 # Elements that end others of their kind whose end tag is missing, up to the nearest of the named ones.
 ENDS = {"p": ({"p"}, CONTAINERS), "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"})}
-LEAST_SHARE = 0.8  # of a page's text that its container holds
 LEAST_CHARS = 40  # of a block that is content by its length
 
 
@@ -137,26 +136,28 @@ def blocks(html: str) -> list[Block]:
     return [Block(path, text, heading or len(text) >= LEAST_CHARS) for (path, heading, _), text in zip(found, texts) if text]
 
 
+def inside(path: str, container: str) -> bool:
+    return f"{path}/".startswith(f"{container}/")
+
+
+def content_paths(parts: list[Block]) -> set[str]:
+    """Where a page's content is; on a page of short blocks only, all are content."""
+    return {b.path for b in parts if b.content} or {b.path for b in parts}
+
+
 def best_container(parts: list[Block]) -> tuple[str, float]:
-    """The innermost path that holds most of a page's text, and how much of it."""
-    held: Counter[str] = Counter()
-    for path, text, _ in parts:
-        for end in [i for i, c in enumerate(path) if c == "/"][1:] + [len(path)]:
-            held[path[:end]] += len(text)
-    total = sum(len(text) for _, text, _ in parts)
-    fit = [path for path, n in held.items() if n >= LEAST_SHARE * total]
-    best = max(fit, key=lambda path: (path.count("/"), path), default="")
-    return best, held[best] / total if total else 0.0
+    """The innermost path that holds all of a page's content, and its share of the text."""
+    best = "/".join(commonprefix([path.split("/") for path in content_paths(parts)]))
+    total = sum(len(b.text) for b in parts)
+    return best, sum(len(b.text) for b in parts if inside(b.path, best)) / total if total else 0.0
 
 
 def main_text(html: str, container: str | None) -> str:
-    """The blocks inside ``container``, or inside the page's own best one where it has none of that path."""
+    """The blocks inside ``container``, or inside the page's own best one where that does not hold all content."""
     parts = blocks(html)
-    for path in (container, best_container(parts)[0]):
-        inside = [text for at, text, _ in parts if path is not None and f"{at}/".startswith(f"{path}/")]
-        if inside:
-            return "\n".join(inside)
-    return ""
+    if container is None or not all(inside(path, container) for path in content_paths(parts)):
+        container = best_container(parts)[0]
+    return "\n".join(b.text for b in parts if inside(b.path, container))
 
 
 def host_containers(pages: DataFrame) -> DataFrame:
