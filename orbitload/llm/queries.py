@@ -6,11 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitload.llm import (bpe, decontaminate, html_extract, line_quality, ngram_lm, pii, secrets, simhash,
-                           token_files, toxicity)
+from orbitload.llm import (bpe, decontaminate, html_extract, line_quality, ngram_lm, packing, pii, secrets,
+                           simhash, token_files, toxicity)
 from orbitload.llm.batches import new_folder
 
 END_ID = 2
+SEPARATOR_ID = 0
+SEQUENCE_TOKENS = 2048
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +76,9 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in each document."""
     return decontaminate.summary(decontaminate.find_benchmark_text(
         table(spark, folder, "documents"), table(spark, folder, "benchmark"), keep=["doc_id"]))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    pieces = packing.cut_documents(table(spark, folder, "documents"), byte_tokenizer(), SEPARATOR_ID, SEQUENCE_TOKENS)
+    return packing.pack(pieces, packing.Capacity(SEQUENCE_TOKENS))
