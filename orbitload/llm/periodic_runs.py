@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orbitload.llm.batches import raw, stored
+from orbitload.llm.batches import raw
 
 LEAST_WORDS = 6
 LEAST_PERIODS = 4  # centres rely on no less
@@ -192,12 +192,14 @@ def find_runs(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """
     keyed = docs.select(F.xxhash64(*keep, "text").alias(KEY[0]), F.xxhash64(F.lit(1), *keep, "text").alias(KEY[1]), *keep, "text")
     pieces = keyed.select(*KEY, "text").mapInArrow(cut, "key_a long, key_b long, low long, first long, words binary")
-    found = pieces.repartition(*KEY, "low", "first").mapInArrow(solve, "key_a long, key_b long, period long, start long, end long")
+    # Tiles are small but take long, so they are dealt over as many tasks as there are, not by their size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = pieces.repartition(tasks, *KEY, "low", "first").mapInArrow(solve, "key_a long, key_b long, period long, start long, end long")
     runs = stitched(found).groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs")).select(
         *KEY, F.transform("runs", lambda r: F.struct(r["start"], r["length"], r["period"])).cast(RUNS).alias("runs"))
     schema = T.StructType([*(docs.schema[c] for c in keep), *T.StructType.fromDDL(f"runs {RUNS}, collapsed string")])
-    # Stored, so that its size is known when the join is planned.
-    return keyed.join(stored(runs, "periodic-runs"), KEY, "left").select(*keep, "text", "runs").mapInArrow(
+    # Runs grow with the documents, so they are not broadcast even where they happen to be few.
+    return keyed.join(runs.hint("merge"), KEY, "left").select(*keep, "text", "runs").mapInArrow(
         lambda batches: collapse(batches, keep, schema.names), schema)
 
 
