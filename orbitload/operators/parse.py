@@ -176,18 +176,21 @@ def browse_documents(responses: DataFrame) -> DataFrame:
     return fields.withColumn("response_reason", reason).drop("_doc", "body")
 
 
-def browse_elements(documents: DataFrame) -> DataFrame:
+def browse_elements(documents: DataFrame, every_answer: bool = False) -> DataFrame:
     """One row per element of ``near_earth_objects`` of every usable page.
 
     Adds ``position``, ``page`` (= page.number), the catalogue fields and
     ``reason`` (NULL for a valid object). Also keeps ``approaches``, the raw
-    approach array, for reports that explode the history.
+    approach array, for reports that explode the history. With
+    ``every_answer``, pages that are unusable or without objects have one row
+    with NULL ``position`` and the page's reason.
     """
-    elements = (
-        documents.where(F.col("response_reason").isNull())
-        .select("*", F.posexplode("objects").alias("position", "_obj"))
-        .drop("objects")
-    )
+    usable = F.col("response_reason").isNull()
+    if every_answer:
+        objects = F.posexplode_outer(F.when(usable, F.col("objects")))
+    else:
+        documents, objects = documents.where(usable), F.posexplode("objects")
+    elements = documents.select("*", objects.alias("position", "_obj")).drop("objects")
     obj = F.col("_obj")
     fields = evaluate_once(
         elements,
@@ -202,5 +205,7 @@ def browse_elements(documents: DataFrame) -> DataFrame:
     ).drop("_obj")
     return fields.withColumn("n_close_approaches", F.array_size("approaches").cast("bigint")).withColumn(
         "reason",
-        F.when(F.col("id").isNull(), F.lit("missing_id")).when(F.col("approaches").isNull(), F.lit("no_approach_array")),
+        F.when(F.col("position").isNull(), F.col("response_reason"))
+        .when(F.col("id").isNull(), F.lit("missing_id"))
+        .when(F.col("approaches").isNull(), F.lit("no_approach_array")),
     )

@@ -8,10 +8,14 @@ map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitload.operators.audit import compact_stg_daily
+from orbitload.operators.flatten import feed_records
+from orbitload.schemas import DAILY_COLUMNS
+
+BODY_ATTRIBUTES = ["name", "est_diameter_min", "est_diameter_max", "is_potentially_hazardous"]
 
 
 def _latest_rows(frame: DataFrame, order_desc: list[str], payload: list[str]) -> DataFrame:
@@ -30,7 +34,7 @@ def _latest_rows(frame: DataFrame, order_desc: list[str], payload: list[str]) ->
 
 def warehouse_body_dim(daily: DataFrame, legacy: DataFrame) -> DataFrame:
     """One current row per body from its latest daily and catalogue rows."""
-    attributes = ["name", "est_diameter_min", "est_diameter_max", "is_potentially_hazardous"]
+    attributes = BODY_ATTRIBUTES
     latest_daily = _latest_rows(daily, ["date", "run_created_d", "run_id"], attributes).withColumnRenamed("n_rows", "n_daily_rows")
     latest_cat = _latest_rows(
         legacy, ["run_created_d", "run_id"], attributes + ["absolute_magnitude_h", "n_close_approaches"]
@@ -89,3 +93,41 @@ def close_approach_fact(daily: DataFrame) -> DataFrame:
 def daily_summary(fact: DataFrame) -> DataFrame:
     """Approaches, hazardous bodies, closest and fastest approach of each day."""
     return fact.sparkSession.sql(DAILY_SUMMARY_SQL, fact=fact)
+
+
+def body_history(daily: DataFrame) -> DataFrame:
+    """Versions of each body's attributes with the time each was valid, numbered in time order.
+
+    A load's view of a body is that of its row for the latest day (then the
+    largest run id, then the smallest attributes, NULLs last). Loads in a row
+    that agree are one version. Rows are reduced to one for each body and load
+    before they are put in order, so a body in very many rows costs no more
+    than its loads.
+    """
+    last_null = [c for name in BODY_ATTRIBUTES for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    candidates = daily.where(F.col("id").isNotNull()).groupBy("id", "run_created_d", "date", "run_id").agg(F.min(F.struct(*last_null)).alias("seen"))
+    states = candidates.groupBy("id", "run_created_d").agg(F.max_by("seen", F.struct("date", "run_id")).alias("seen"))
+    in_time = Window.partitionBy("id").orderBy("run_created_d")
+    before, first = F.lag("seen").over(in_time), F.row_number().over(in_time) == 1
+    changes = states.withColumn("begins", first | ~F.col("seen").eqNullSafe(before)).where("begins")
+    return changes.select(
+        "id", F.row_number().over(in_time).cast("long").alias("version"), *[F.col(f"seen.{c}").alias(c) for c in BODY_ATTRIBUTES],
+        F.col("run_created_d").alias("valid_from"), F.lead("run_created_d").over(in_time).alias("valid_to"))
+
+
+def current_approaches(daily: DataFrame, feed_responses: DataFrame) -> DataFrame:
+    """One row for each staged key with the values of the newest answer that landed after it was staged, if any.
+
+    The answer that landed last of all either landed after a row was staged or
+    none did, so one answer is chosen for each key and joined once.
+    ``response_id`` names the answer; it is NULL where the staged values stand.
+    """
+    values = [c for c in DAILY_COLUMNS if c not in ("id", "date")]
+    newest = feed_records(feed_responses).groupBy(F.col("id").alias("new_id"), F.col("date").alias("new_date")).agg(
+        F.max_by(F.struct("landed_at", "response_id", *values), F.struct("landed_at", "response_id", -F.col("position"))).alias("new"))
+    staged = compact_stg_daily(daily)
+    joined = staged.join(newest, (F.col("id") == F.col("new_id")) & (F.col("date") == F.col("new_date"))
+                         & (F.col("new.landed_at") > F.col("run_created_d")), "left")
+    revised = F.col("new.response_id").isNotNull()
+    return joined.select("id", "date", *[F.when(revised, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in values],
+                         F.col("new.response_id").alias("response_id"))

@@ -13,11 +13,12 @@ from orbitload.functions.time import ntz
 from orbitload.operators.audit import compact_stg_daily
 from orbitload.operators.control import ControlError, distinct_closures, promote_mode, resolve_mode
 from orbitload.operators.incremental import staged_indicator
-from orbitload.operators.warehouse import close_approach_fact, daily_summary, warehouse_body_dim
+from orbitload.operators.warehouse import body_history, close_approach_fact, current_approaches, daily_summary, warehouse_body_dim
 from orbitload.plans.catalog_load import load_catalog
 from orbitload.plans.feed_load import load_feed
 from orbitload.plans.runs import RunResult, in_turn, utc_now
 from orbitload.session import checkpoint_root
+from orbitload.sources.jdbc import JdbcStore
 from orbitload.sources.tables import TableStore, Warehouse
 
 
@@ -32,26 +33,27 @@ def nightly_load(
     refined: DataFrame | None = None,
     refined_catalogue: tuple[DataFrame, DataFrame] | None = None,
     refresh: bool = False,
+    on_problem: str = "stop",
 ) -> list[RunResult]:
     """Feed load, then (only if it succeeded) catalogue load, then promotion of
     a FULL mode to DELTA when both succeeded. Each load is logged in the ledger.
     ``refined`` and ``refined_catalogue`` let the loads read answers parsed
     earlier (see :mod:`orbitload.plans.refine`) instead of raw answers.
     ``refresh`` loads every window from the refresh day of the parameter table on.
+    ``on_problem="quarantine"`` sets bad answers and records aside, and loads every landed catalogue page.
 
-    Raises :class:`~orbitload.plans.runs.LoadFailed` after logging when a load failed; its
+    The mode is switched together with the catalogue run's success: in one transaction in a database. Raises :class:`~orbitload.plans.runs.LoadFailed` after logging when a load failed; its
     ``results`` lists the loads that ran.
     """
     try:
         was_full = resolve_mode(store.read("load_params")).is_full
     except ControlError:
         was_full = False  # the feed load logs this failure itself
-    results = in_turn(
-        lambda: load_feed(store, feed_responses, *feed_run, today, on_problem="stop", clock=clock, refined=refined, refresh=refresh),
-        lambda: load_catalog(store, browse_responses, *catalogue_run, clock=clock, refined=refined_catalogue))
-    if was_full:
-        store.set_params(promote_mode(store.read("load_params"), True))
-    return results
+    promoted = (lambda: promote_mode(store.read("load_params"), True)) if was_full else None
+    return in_turn(
+        lambda: load_feed(store, feed_responses, *feed_run, today, on_problem=on_problem, clock=clock, refined=refined, refresh=refresh),
+        lambda: load_catalog(store, browse_responses, *catalogue_run, clock=clock, refined=refined_catalogue, on_problem=on_problem,
+                             new_params=promoted))
 
 
 def close_runs(warehouse: Warehouse, closures: DataFrame) -> DataFrame:
@@ -92,6 +94,26 @@ def build_warehouse(warehouse: Warehouse, daily: DataFrame, legacy: DataFrame) -
     return fact
 
 
+def apply_revisions(warehouse: Warehouse, daily: DataFrame, feed_responses: DataFrame) -> DataFrame:
+    """Replace ``current_approach`` by staged approaches as the feed reported them last; staging stays as it is."""
+    warehouse.replace("current_approach", current_approaches(daily, feed_responses))
+    return warehouse.read("current_approach")
+
+
+def keep_body_history(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
+    """Replace ``body_history`` by every version of each body that staging tells of."""
+    warehouse.replace("body_history", body_history(daily))
+    return warehouse.read("body_history")
+
+
+def sync_staging(database: JdbcStore, tables: dict[str, DataFrame]) -> None:
+    """Append to the database every staged row that it lacks, to all tables together or to none.
+
+    Each database table then holds every row as often as its staging table.
+    """
+    database.append_all({name: staged.exceptAll(database.read(name)) for name, staged in tables.items()})
+
+
 def roll_back_loads(warehouse: Warehouse, since: dt.datetime) -> DataFrame:
     """Undo every load started at ``since`` or later, so that its data can be fetched and staged again.
 

@@ -44,7 +44,8 @@ class TableStore(Protocol):
 
     def append(self, name: str, frame: DataFrame) -> None: ...
 
-    def close_run(self, run_id: str, status: str, message: str | None, records: int, end_ts: dt.datetime) -> None: ...
+    def close_run(self, run_id: str, status: str, message: str | None, records: int, end_ts: dt.datetime,
+                  params: DataFrame | None = None) -> None: ...
 
     def set_params(self, params: DataFrame) -> None: ...
 
@@ -175,8 +176,12 @@ class Warehouse:
         self.ensure(CLOSURES, CLOSURE_LOG)
         self.append(CLOSURES, closures.withColumn("logged_at", ntz(utc_now())))
 
-    def close_run(self, run_id: str, status: str, message: str | None, records: int, end_ts: dt.datetime) -> None:
+    def close_run(self, run_id: str, status: str, message: str | None, records: int, end_ts: dt.datetime,
+                  params: DataFrame | None = None) -> None:
+        """Close a run, then store ``params``, if any: a job that dies in between repeats a full load, which adds nothing."""
         self.close_runs(self.spark.createDataFrame([(run_id, status, message, int(records), end_ts)], schemas.RUN_CLOSURES))
+        if params is not None:
+            self.set_params(params)
 
     def set_params(self, params: DataFrame) -> None:
         self.replace("load_params", params)

@@ -229,6 +229,7 @@ def validate_browse(responses):
 
 DAILY = ["id", "date", "name", "est_diameter_min", "est_diameter_max", "is_potentially_hazardous",
          "close_approach_date", "velocity_kph", "miss_distance_km", "orbiting_body"]
+CATALOG = ["id", "name", "absolute_magnitude_h", "is_potentially_hazardous", "est_diameter_min", "est_diameter_max", "n_close_approaches"]
 HISTORY_START = dt.date(2015, 9, 7)
 
 
@@ -333,3 +334,61 @@ def catalogue_load(browse, staged, params, ledger, max_pages=3):
                             _num(_get(o, "estimated_diameter", "meters", "estimated_diameter_max")), len(cad)))
         seen |= page_ids
     return out
+
+
+def whole_catalogue(browse, staged):
+    """Rows a catalogue load writes that takes every landed page and leaves out what is invalid."""
+    newest = {}
+    for r in distinct_by_id(browse):
+        k = r["page_requested"]
+        if not browse_response_reason(r)[0] and (k not in newest or (r["landed_at"], r["response_id"]) > (newest[k]["landed_at"], newest[k]["response_id"])):
+            newest[k] = r
+    taken, out = {s["id"] for s in staged}, []
+    for _, r in sorted(newest.items()):
+        valid = [rec for _, _, rec, why in browse_elements([r]) if why is None]
+        out += [tuple(rec[c] for c in CATALOG) for rec in valid if rec["id"] not in taken]
+        taken |= {rec["id"] for rec in valid}
+    return out
+
+
+def compacted(daily):
+    """One row for each key of daily staging: the one staged first."""
+    rest = [c for c in (*DAILY, "run_name")]
+    order = lambda r: [(r[c] is None, r[c] if r[c] is not None else 0) for c in ("run_created_d", "run_id", *rest)]
+    first = {}
+    for r in sorted(daily, key=order):
+        first.setdefault((r["id"], r["date"]), r)
+    return list(first.values())
+
+
+def current_approaches(daily, feed):
+    """Staged rows with the values of the answer that landed last after they were staged."""
+    answers = {}
+    for r, _, pos, rec, why in feed_elements(feed):
+        if why is None:
+            answers.setdefault((rec["id"], rec["date"]), []).append((r["landed_at"], r["response_id"], -pos, rec))
+    out = []
+    for row in compacted(daily):
+        later = [a for a in answers.get((row["id"], row["date"]), []) if a[0] > row["run_created_d"]]
+        best = max(later, key=lambda a: a[:3], default=None)
+        out.append((*[(best[3] if best else row)[c] for c in DAILY], best and best[1]))
+    return out
+
+
+def body_history(daily):
+    """Versions of each body's attributes in the order loads saw them."""
+    names = ["name", "est_diameter_min", "est_diameter_max", "is_potentially_hazardous"]
+    nulls_last = lambda r: [(r[c] is None, r[c] if r[c] is not None else 0) for c in names]
+    loads = {}
+    for r in daily:
+        if r["id"] is not None:
+            loads.setdefault((r["id"], r["run_created_d"]), []).append(r)
+    bodies = {}
+    for (body, created), found in sorted(loads.items()):
+        latest = max((r["date"], r["run_id"]) for r in found)
+        chosen = min((r for r in found if (r["date"], r["run_id"]) == latest), key=nulls_last)
+        state, versions = tuple(chosen[c] for c in names), bodies.setdefault(body, [])
+        if not versions or versions[-1][0] != state:
+            versions.append((state, created))
+    return [(body, i + 1, *state, since, versions[i + 1][1] if i + 1 < len(versions) else None)
+            for body, versions in bodies.items() for i, (state, since) in enumerate(versions)]
