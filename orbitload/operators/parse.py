@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from orbitload.functions import decimal_or_null, is_decimal_text, whole_number
 
-BODY_END = "end of body"
 LARGE_BODY = 20_000_000  # bytes; any shorter body fits the parser
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
@@ -41,16 +41,25 @@ def parsed_bodies(responses: DataFrame) -> DataFrame:
     """``responses`` with ``_doc``, the whole body as one JSON value, or NULL where it is not.
 
     The parser stops after the first value, so the body is parsed as the first
-    element of an array that a known text ends: anything after the value then
-    shows. Of repeated keys the last counts. A body too large for the parser
-    would look like a broken one; it stops the job instead of being left out.
+    element of an array that ends with the body's own hash, which no body
+    holds: anything after the value then shows. Of repeated keys the last
+    counts; this is a setting of the session, which stays changed.
+
+    A body that is too large for the parser looks like a broken one. A second
+    reader without that limit tells them apart: a valid one stops the job, by
+    its id, instead of being left out.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parts = evaluate_once(responses, _parts=F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{BODY_END}"]'))))
-    whole = (F.try_variant_get("_parts", "$[1]", "string") == BODY_END) & F.try_variant_get("_parts", "$[2]", "variant").isNull()
-    too_large = F.raise_error(F.concat(F.lit("answer "), F.col("response_id").cast("string"), F.lit(" is too large to parse")))
+    end = F.xxhash64("body").cast("string")
+    ended = F.concat(F.lit("["), "body", F.lit(',"'), end, F.lit('"]'))
+    parts = evaluate_once(responses, _parts=F.try_parse_json(ended))
+    whole = (F.try_variant_get("_parts", "$[1]", "string") == end) & F.try_variant_get("_parts", "$[2]", "variant").isNull()
+    texts = F.from_json(ended, "array<string>", STRICT_JSON)
+    too_large = F.col("_parts").isNull() & (F.col("http_status") == 200) & (F.octet_length("body") >= LARGE_BODY) & (
+        F.size(texts) == 2) & (F.get(texts, F.lit(1)) == end)
+    stop = F.raise_error(F.concat(F.lit("answer "), F.col("response_id").cast("string"), F.lit(" is too large to parse")))
     return evaluate_once(parts, _doc=F.when(whole, F.try_variant_get("_parts", "$[0]", "variant")).when(
-        F.col("_parts").isNull() & (F.col("http_status") == 200) & (F.octet_length("body") >= LARGE_BODY), too_large.cast("variant"))).drop("_parts")
+        too_large, stop.cast("variant"))).drop("_parts")
 
 
 def _response_reason(status: Column, body: Column, doc: Column) -> Column:

@@ -6,6 +6,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from orbitload import schemas
 from orbitload.functions import is_decimal_text
@@ -151,3 +152,23 @@ def test_time_literals_do_not_depend_on_the_machine(spark, monkeypatch):
         assert value == "2024-01-01 03:04:05.000006"
     monkeypatch.undo()
     time.tzset()
+
+
+def test_a_broken_large_body_is_bad_json_and_a_whole_one_loads(spark):
+    # Bodies of 25 MB made up of one object repeated, whole or with an end that breaks them.
+    head, record = '{"near_earth_objects": {"2024-01-01": [', '{"id": "abc", "v": 123.5},'
+    rows = spark.createDataFrame([(1, "1]}}"), (2, "1]"), (3, "1]}} x"), (4, '1]}},"end of body"')], "response_id long, tail string").repartition(4)
+    frame = rows.select("response_id", F.lit(200).alias("http_status"),
+                        F.concat(F.lit(head), F.repeat(F.lit(record), 25_000_000 // len(record)), "tail").alias("body"))
+    reasons = {r.response_id: r.response_reason for r in parse.feed_documents(frame).select("response_id", "response_reason").collect()}
+    assert reasons == {1: None, 2: "bad_json", 3: "bad_json", 4: "bad_json"}
+
+
+def test_a_valid_body_beyond_the_parser_stops_the_job_by_name(spark, monkeypatch):
+    monkeypatch.setattr(parse, "LARGE_BODY", 0)
+    # A parser that takes nothing stands in for one that a body is too large for.
+    monkeypatch.setattr(F, "try_parse_json", lambda _: F.lit(None).cast("variant"))
+    frame = lambda body: spark.createDataFrame([(7, 200, body)], "response_id long, http_status int, body string")
+    with pytest.raises(Exception, match="answer 7 is too large to parse"):
+        parse.feed_documents(frame('{"near_earth_objects": {}}')).collect()
+    assert parse.feed_documents(frame('{"near_earth_objects": {')).first().response_reason == "bad_json"
