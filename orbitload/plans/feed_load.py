@@ -128,14 +128,14 @@ def new_daily_rows(records: DataFrame, staged: DataFrame, run_id: str, run_start
     return stamp_lineage(fresh.select(*schemas.DAILY_COLUMNS), run_id, schemas.DAILY_LOAD, run_start)
 
 
-def append_counted(store: TableStore, table: str, rows: DataFrame) -> int:
-    """Append ``rows`` in one write job and return how many were written.
+def append_counted(store: TableStore, table: str, rows: DataFrame, **options: str) -> int:
+    """Append ``rows`` in one write job and return how many were written; ``options`` go to the store.
 
     The count is observed on the write itself; a write path that reports no
     observation is an error rather than a silent 0.
     """
     observation = Observation()
-    store.append(table, rows.observe(observation, F.count(F.lit(1)).alias("n")))
+    store.append(table, rows.observe(observation, F.count(F.lit(1)).alias("n")), **options)
     observed = observation.get
     if "n" not in observed:
         raise RuntimeError(f"the append to {table} reported no row count")

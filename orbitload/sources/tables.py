@@ -59,6 +59,7 @@ def _ident(name: str) -> str:
 # Formats whose files only become a table by being listed in the catalog.
 FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv"}
 PARTITIONS = {"table_version": T.IntegerType(), "batch": T.StringType()}
+SORTED = {"stg_neo_daily": "date", "stg_neo_legacy": "id"}
 LEDGER, CLOSURES = "run_ledger", "ledger_closures"
 CLOSURE_LOG = T.StructType([*schemas.RUN_CLOSURES, T.StructField("logged_at", T.TimestampNTZType())])
 
@@ -106,9 +107,9 @@ class Warehouse:
         current = max(versions, default=0)
         return current, [folder for folder, version in zip(folders, versions) if version == current]
 
-    def _write(self, location: str, version: int, frame: DataFrame) -> str:
+    def _write(self, location: str, version: int, frame: DataFrame, name: str = "") -> str:
         """Write a batch, which nobody sees yet, and return its partition."""
-        batch = uuid.uuid4().hex
+        batch = f"{name}{uuid.uuid4().hex}"
         frame.write.format(self.file_format).save(f"{location}/table_version={version}/batch={batch}")
         return f"PARTITION (table_version = {version}, batch = '{batch}')"
 
@@ -133,12 +134,23 @@ class Warehouse:
             F.max_by(F.struct(*schemas.RUN_CLOSURES.names), "logged_at").alias("closure"))
         return merge_closures(stored, newest.select("closure.*"))
 
-    def append(self, name: str, frame: DataFrame) -> None:
-        """Append ``frame`` (columns matched by name to the table's order), all of it or nothing."""
+    def holds(self, name: str, batch: str) -> bool:
+        """Whether a batch appended under this name is in the table."""
+        return any(f"/batch={batch}." in folder for folder in self._published(name)[1])
+
+    def append(self, name: str, frame: DataFrame, batch: str | None = None) -> None:
+        """Append ``frame`` (columns matched by name to the table's order), all of it or nothing.
+
+        Rows are stored in the order of :data:`SORTED`, so that readers of some
+        days or bodies skip the rest of each file. A batch with a name (letters,
+        digits and hyphens) can be found again with :meth:`holds`.
+        """
         frame = frame.select(*self._stored(name).columns)
         if self.file_format in FILE_FORMATS:
-            batch = self._write(self._location(name), self._published(name)[0], frame)
-            self.spark.sql(f"ALTER TABLE {self.table(name)} ADD {batch}")
+            if name in SORTED:
+                frame = frame.sortWithinPartitions(SORTED[name])
+            part = self._write(self._location(name), self._published(name)[0], frame, f"{batch}." if batch else "")
+            self.spark.sql(f"ALTER TABLE {self.table(name)} ADD {part}")
         else:
             frame.write.insertInto(self.table(name))
 

@@ -5,14 +5,18 @@ null-safe anti-join against staging, stamp, append) through ``foreachBatch``.
 Staging itself is the state: keys written by earlier micro-batches are staged,
 so they are excluded like keys staged before the stream began, and the result
 does not depend on where micro-batch boundaries fall (answers arrive in
-landed order). Answer ids already handled are logged in a small table so a
-landed copy in a later micro-batch, or a replayed micro-batch after a failure,
-adds nothing, not even quarantine rows.
+landed order). Answer ids already handled are logged in a small table, so a
+landed copy in a later micro-batch adds nothing, not even quarantine rows.
+
+What a micro-batch appends to a table is published under the stream's id and
+the micro-batch's number. One that runs again after a failure finds what it
+had published before it and goes on from there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,20 +51,29 @@ def _unseen(batch: DataFrame, warehouse: Warehouse, log_table: str) -> DataFrame
     return batch.join(seen, batch["response_id"] == seen["_seen_id"], "left_anti")
 
 
-def _log_seen(warehouse: Warehouse, log_table: str, batch: DataFrame, run_id: str) -> None:
-    warehouse.append(
-        log_table, batch.select("response_id").distinct().withColumn("run_id", F.lit(run_id))
-    )
+class Batch:
+    """Appends of one micro-batch, each made once however often the micro-batch runs."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.warehouse, self.name = warehouse, name
+
+    def append(self, table: str, rows: DataFrame) -> int:
+        """The number of rows appended now."""
+        if self.warehouse.holds(table, self.name):
+            return 0
+        return append_counted(self.warehouse, table, rows, batch=self.name)
 
 
-def _run_stream(source: DataFrame, handler, checkpoint: str, name: str) -> None:
+def _run_stream(source: DataFrame, handler, warehouse: Warehouse, checkpoint: str, name: str) -> None:
+    started: Future[str] = Future()
     query = (
         source.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .foreachBatch(handler)
+        .foreachBatch(lambda rows, number: handler(rows, Batch(warehouse, f"{started.result()}-{number}")))
         .start()
     )
+    started.set_result(str(query.id))  # kept in the checkpoint, so the same after a restart
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -84,23 +97,21 @@ def stream_feed_load(
     checkpoint = checkpoint or default_checkpoint(spark, f"{warehouse.namespace}_feed")
     written = [0]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(batch, warehouse, "feed_stream_seen")
+    def handle(answers: DataFrame, batch: Batch) -> None:
+        fresh = _unseen(answers, warehouse, "feed_stream_seen")
         parsed = parsed_elements(fresh).persist()
         try:
-            # A micro-batch that runs again after a failure finds its problems there.
-            problems = anti_join(problems_of(parsed, run_id), warehouse.read("feed_quarantine"), ["response_id", "date", "position"])
-            warehouse.append("feed_quarantine", problems)
+            batch.append("feed_quarantine", problems_of(parsed, run_id))
             records = parsed.where(F.col("reason").isNull() & F.col("position").isNotNull())
             rows = new_daily_rows(records, warehouse.read("stg_neo_daily"), run_id, run_start)
-            written[0] += append_counted(warehouse, "stg_neo_daily", rows)
-            _log_seen(warehouse, "feed_stream_seen", fresh, run_id)
+            written[0] += batch.append("stg_neo_daily", rows)
+            batch.append("feed_stream_seen", fresh.select("response_id").distinct().withColumn("run_id", F.lit(run_id)))
         finally:
             parsed.unpersist()
 
     open_run(warehouse, run_id, schemas.DAILY_LOAD, run_start)
     try:
-        _run_stream(source, handle, checkpoint, f"feed_load_{warehouse.namespace}")
+        _run_stream(source, handle, warehouse, checkpoint, f"feed_load_{warehouse.namespace}")
     except Exception as error:
         warehouse.close_run(run_id, schemas.FAILED, f"{type(error).__name__}: {error}"[:200], written[0], clock())
         raise
@@ -123,23 +134,22 @@ def stream_catalog_load(
     checkpoint = checkpoint or default_checkpoint(spark, f"{warehouse.namespace}_catalogue")
     written = [0]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(batch, warehouse, "browse_stream_seen").persist()
+    def handle(answers: DataFrame, batch: Batch) -> None:
+        fresh = _unseen(answers, warehouse, "browse_stream_seen").persist()
         try:
-            problems = anti_join(validate_browse_responses(fresh), warehouse.read("browse_quarantine"), ["response_id", "position"])
-            warehouse.append("browse_quarantine", problems.withColumn("run_id", F.lit(run_id)))
+            batch.append("browse_quarantine", validate_browse_responses(fresh).withColumn("run_id", F.lit(run_id)))
             records = browse_records(fresh)
             firsts = first_landed_wins(records, ["id"])
             new = anti_join(firsts, warehouse.read("stg_neo_legacy"), ["id"], null_safe=True)
             rows = stamp_lineage(new.select(*schemas.CATALOG_COLUMNS), run_id, schemas.LEGACY_LOAD, run_start)
-            written[0] += append_counted(warehouse, "stg_neo_legacy", rows)
-            _log_seen(warehouse, "browse_stream_seen", fresh, run_id)
+            written[0] += batch.append("stg_neo_legacy", rows)
+            batch.append("browse_stream_seen", fresh.select("response_id").distinct().withColumn("run_id", F.lit(run_id)))
         finally:
             fresh.unpersist()
 
     open_run(warehouse, run_id, schemas.LEGACY_LOAD, run_start)
     try:
-        _run_stream(source, handle, checkpoint, f"catalogue_load_{warehouse.namespace}")
+        _run_stream(source, handle, warehouse, checkpoint, f"catalogue_load_{warehouse.namespace}")
     except Exception as error:
         warehouse.close_run(run_id, schemas.FAILED, f"{type(error).__name__}: {error}"[:200], written[0], clock())
         raise

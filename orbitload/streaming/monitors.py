@@ -10,7 +10,7 @@ from orbitload.functions.time import micros_between
 from orbitload.operators.control import ControlError
 from orbitload.operators.parse import feed_documents, feed_elements
 from orbitload.sources.tables import Warehouse
-from orbitload.streaming.loads import _run_stream, default_checkpoint
+from orbitload.streaming.loads import Batch, _run_stream, default_checkpoint
 
 
 def stream_close_runs(warehouse: Warehouse, closures: DataFrame, checkpoint: str | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def stream_close_runs(warehouse: Warehouse, closures: DataFrame, checkpoint: str
     warehouse.ensure("closures_applied", schemas.RUN_CLOSURES)
     checkpoint = checkpoint or default_checkpoint(warehouse.spark, f"{warehouse.namespace}_closures")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, _: Batch) -> None:
         applied = warehouse.read("closures_applied")
         candidates = batch.distinct().unionByName(applied).distinct()
         clash = candidates.groupBy("run_id").count().where(F.col("count") > 1).limit(1).collect()
@@ -33,7 +33,7 @@ def stream_close_runs(warehouse: Warehouse, closures: DataFrame, checkpoint: str
         warehouse.close_runs(new)
         warehouse.append("closures_applied", new)
 
-    _run_stream(closures, handle, checkpoint, f"close_runs_{warehouse.namespace}")
+    _run_stream(closures, handle, warehouse, checkpoint, f"close_runs_{warehouse.namespace}")
     return warehouse.read("run_ledger")
 
 
@@ -72,7 +72,7 @@ def stream_fetch_health(warehouse: Warehouse, responses: DataFrame, checkpoint:
     """Maintain ``fetch_health`` (hour, status class) from the landing stream."""
     checkpoint = checkpoint or default_checkpoint(warehouse.spark, f"{warehouse.namespace}_fetch_health")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, _: Batch) -> None:
         warehouse.replace("fetch_health", batch)
 
     query = (
@@ -114,7 +114,7 @@ def stream_hazard_first_seen(warehouse: Warehouse, responses: DataFrame, checkpo
     if not warehouse.exists("hazard_first_seen"):
         warehouse.create("hazard_first_seen", warehouse.spark.createDataFrame([], empty))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, _: Batch) -> None:
         current = warehouse.read("hazard_first_seen")
         kept = current.join(batch.select(F.col("id").alias("_u_id")), current["id"] == F.col("_u_id"), "left_anti")
         warehouse.replace("hazard_first_seen", kept.unionByName(batch))

@@ -157,7 +157,7 @@ def test_time_literals_do_not_depend_on_the_machine(spark, monkeypatch):
 def test_a_broken_large_body_is_bad_json_and_a_whole_one_loads(spark):
     # Bodies of 25 MB made up of one object repeated, whole or with an end that breaks them.
     head, record = '{"near_earth_objects": {"2024-01-01": [', '{"id": "abc", "v": 123.5},'
-    rows = spark.createDataFrame([(1, "1]}}"), (2, "1]"), (3, "1]}} x"), (4, '1]}},"end of body"')], "response_id long, tail string").repartition(4)
+    rows = spark.createDataFrame([(1, "1]}}"), (2, "1]"), (3, "1]}} x"), (4, '1]}},"end of body"')], "response_id long, tail string").coalesce(1)
     frame = rows.select("response_id", F.lit(200).alias("http_status"),
                         F.concat(F.lit(head), F.repeat(F.lit(record), 25_000_000 // len(record)), "tail").alias("body"))
     reasons = {r.response_id: r.response_reason for r in parse.feed_documents(frame).select("response_id", "response_reason").collect()}

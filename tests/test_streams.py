@@ -4,6 +4,7 @@ a second invocation adds nothing."""
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from orbitload import schemas
@@ -49,6 +50,45 @@ def test_stream_feed_load_equals_batch_and_restarts_cleanly(spark):
     assert wh.read("feed_quarantine").count() == 2
 
 
+@pytest.mark.parametrize("stop_at", ["feed_quarantine", "stg_neo_daily", "feed_stream_seen"])
+@pytest.mark.parametrize("published", [False, True])
+def test_a_stream_stopped_between_its_writes_ends_as_if_it_was_not(spark, monkeypatch, stop_at, published):
+    feed = landed_feed(spark, bad_middle=True)
+    folder = landing(spark, feed, ["landed_at", "response_id"], 2)
+
+    def contents(wh):
+        read = lambda name, *columns: Counter(map(tuple, wh.read(name).select(*columns).collect()))
+        return (read("stg_neo_daily", *schemas.DAILY_COLUMNS), read("feed_quarantine", "response_id", "date", "position", "reason"),
+                read("feed_stream_seen", "response_id"))
+
+    def load(wh, run):
+        source = stream_loads.read_landing_stream(spark, folder, schemas.FEED_RESPONSES, 1)
+        return stream_loads.stream_feed_load(wh, source, run, START, f"{checkpoint_root(spark)}/test-checkpoints/{wh.namespace}")
+
+    whole, stopped = warehouse(spark), warehouse(spark)
+    total, append, writes = load(whole, "w"), stopped.append, 0
+
+    def killed(name, frame, **options):
+        nonlocal writes
+        writes += name == stop_at
+        if name == stop_at and writes == 2:  # in the second micro-batch
+            if published:
+                append(name, frame, **options)
+            raise RuntimeError("killed")
+        append(name, frame, **options)
+
+    monkeypatch.setattr(stopped, "append", killed)
+    with pytest.raises(Exception, match="killed"):
+        load(stopped, "s1")
+    monkeypatch.setattr(stopped, "append", append)
+    load(stopped, "s2")
+    assert contents(stopped) == contents(whole)
+    ledger = {r.run_id: (r.run_status, r.records_inserted) for r in stopped.read("run_ledger").collect()}
+    assert ledger["s1"][0] == schemas.FAILED and ledger["s2"][0] == schemas.SUCCESS
+    staged = Counter(r.run_id for r in stopped.read("stg_neo_daily").collect())
+    assert ledger["s2"][1] == staged["s2"] and staged["s1"] + staged["s2"] == total
+
+
 def test_stream_close_runs_matches_batch_merge(spark):
     from orbitload.operators.control import distinct_closures, merge_closures
 
