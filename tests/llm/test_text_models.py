@@ -52,16 +52,10 @@ def test_all_word_pairs_are_learned(spark):
     read = [t.split() + ["\n"] for t in texts]
     words = Counter(w for ws in read for w in ws)
     seen = Counter(p for ws in read for p in zip([ws[-1], *ws], ws))
-    followers = Counter(a for a, _ in seen)
-
-    def discount(counts):
-        once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
-        return min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
-
-    one, two = discount(words), discount(seen)
     for row, text in zip(rows[3:], [texts[3], " ".join(pairs), swapped], strict=True):
         ws = text.split() + ["\n"]
-        chance = lambda a, b: (max(seen[a, b] - two, 0) + two * followers[a] * (words[b] - one) / words.total()) / words[a]
+        alone = lambda w: (words[w] + 1) / (words.total() + len(words) + 1)
+        chance = lambda a, b: (seen[a, b] + ngram_lm.PRIOR * alone(b)) / (words[a] + ngram_lm.PRIOR)
         assert math.isclose(row.score, sum(math.log10(chance(a, b)) for a, b in zip([ws[-1], *ws], ws)), rel_tol=1e-9)
 
 
