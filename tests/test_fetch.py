@@ -2,11 +2,17 @@
 
 import datetime as dt
 import json
+import os
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from orbitload.plans import fetch as fetch_jobs
 from orbitload.sources.fetch import BROWSE_URL, FetchSettings, fetch_feed_windows
+from orbitload.session import checkpoint_root
+from orbitload.streaming.fetching import REQUESTS, landed_answers, stream_requests
+from orbitload.streaming.loads import read_landing_stream
 from tests.test_loads import warehouse
 
 
@@ -50,3 +56,49 @@ def test_catalogue_fetch_stops_at_last_page(spark):
         F.lit(dt.datetime(2024, 1, 1)).alias("run_created_d")))
     landed = fetch_jobs.fetch_catalogue(wh, "run-2", FetchSettings(transport=Catalogue(), url=BROWSE_URL, backoff=0.0))
     assert sorted(r.page_requested for r in landed.collect()) == [3, 4]
+
+
+class Counting:
+    """Made-up service that notes each request in a file of its own."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, url, params, timeout):
+        name = "-".join(str(params[k]) for k in sorted(params) if k != "size")
+        with open(os.path.join(self.folder, f"{name}.{uuid.uuid4().hex}"), "w"):
+            return (500, None) if name == "3" else (200, name)
+
+
+def test_a_stopped_stream_of_requests_asks_nothing_twice(spark, tmp_path, monkeypatch):
+    wh, plan = warehouse(spark), str(tmp_path / "plan")
+    asked = lambda: sorted(name.split(".")[0] for name in os.listdir(tmp_path / "log"))
+    os.mkdir(tmp_path / "log")
+    service = FetchSettings(transport=Counting(str(tmp_path / "log")), retries=0, concurrency=2)
+
+    def run():
+        requests = read_landing_stream(spark, plan, REQUESTS, 1)
+        stream_requests(wh, requests, "s", service, service, f"{checkpoint_root(spark)}/test-checkpoints/{wh.namespace}")
+
+    day = lambda n: dt.date(2024, 1, n)
+    add = lambda *rows: spark.createDataFrame(rows, REQUESTS).coalesce(1).write.mode("append").parquet(plan)
+    add((day(1), day(7), None), (day(1), day(7), None), (None, None, 2))
+    run()
+    add((day(1), day(7), None), (day(8), day(8), None), (None, None, 3))
+    append = wh.append
+
+    def killed(name, frame, **options):
+        if name == "browse_responses":
+            raise RuntimeError("killed")
+        append(name, frame, **options)
+
+    monkeypatch.setattr(wh, "append", killed)
+    with pytest.raises(Exception, match="killed"):
+        run()
+    monkeypatch.setattr(wh, "append", append)
+    run()
+    run()
+    assert asked() == ["2", "2024-01-07-2024-01-01", "2024-01-08-2024-01-08", "3"]
+    rows = sorted((r.service, r.page, r.http_status, r.body) for r in landed_answers(wh).collect())
+    assert rows == [("browse", 2, 200, "2"), ("browse", 3, 500, None), ("feed", None, 200, "2024-01-07-2024-01-01"),
+                    ("feed", None, 200, "2024-01-08-2024-01-08")]
