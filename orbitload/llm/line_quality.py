@@ -68,7 +68,7 @@ def document_lines(text: Column) -> Column:
 
 
 def boilerplate(features: DataFrame, most_documents: int, most_share: float, least_left: float) -> DataFrame:
-    """``row, hash, words`` of lines that too many distinct documents of their host hold.
+    """``row, hash, words`` of lines that too many distinct documents of their host hold, repeats included.
 
     These are over ``most_share`` of the host's distinct documents, and over ``most_documents``.
     Documents of which candidates leave less than ``least_left`` do not count.
@@ -85,7 +85,6 @@ def boilerplate(features: DataFrame, most_documents: int, most_share: float, lea
 
     often = frequent(features.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash")))
     found = features.select("row", "host", "n_words", body, F.inline("lines")).join(often, ["host", "hash"])
-    found = found.groupBy("row", "host", "n_words", "body", "hash").agg(F.sum("words").alias("words"))
     own = F.col("n_words") - F.sum("words").over(Window.partitionBy("row")) >= least_left * F.col("n_words")
     found = stored(found.withColumn("own", own), "frequent-lines")
     spread = frequent(found.where("own").select("host", "hash", "body").distinct())
