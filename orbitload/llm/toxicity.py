@@ -138,7 +138,10 @@ def with_features(docs: DataFrame, lexicon: list[str], keep: list[str]) -> DataF
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, learn: str, threshold: float = 0.7, sample: int = 10_000) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for every document, learned from labels for which ``learn`` holds."""
+    """``doc_id, held_out, score, predicted`` for every document, learned from labels for which ``learn`` holds.
+
+    A few labelled documents serve for the lexicon, the trees and the calibration at once; with only one label all scores are 0.
+    """
     found = docs.select("doc_id", "text", F.expr(f"NOT ({learn})").alias("held_out"))
     labelled = labelled_sample(docs, labels, learn, sample)
     labelled = stored(map_texts(labelled, lambda: lambda texts: [list(map(copy_group, raw(texts)))], "copies long"), "labelled")
@@ -146,11 +149,14 @@ def score_documents(docs: DataFrame, labels: DataFrame, learn: str, threshold: f
         return found.select("doc_id", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     # Copies stay together, in one of three parts: for the lexicon, the trees, and the calibration.
     part = F.pmod("copies", F.lit(4))
-    lexicon = learn_lexicon(labelled.where(part < 2))
-    trained = stored(with_features(labelled.where(part >= 1), lexicon, ["label", "copies"]), "toxicity-features")
-    trees = GBTClassifier(maxIter=15, maxDepth=4, seed=7).fit(trained.where(part < 3))
+    if labelled.select("label", part).distinct().count() < 8:
+        part = F.lit(None)  # a quarter without one of the labels: too few to part
+    within = lambda condition: F.coalesce(condition, F.lit(True))
+    lexicon = learn_lexicon(labelled.where(within(part < 2)))
+    trained = stored(with_features(labelled.where(within(part >= 1)), lexicon, ["label", "copies"]), "toxicity-features")
+    trees = GBTClassifier(maxIter=15, maxDepth=4, seed=7).fit(trained.where(within(part < 3)))
     margin = vector_to_array("rawPrediction")[1]
-    checked = trees.transform(trained.where(part == 3)).select("label", margin.alias("margin"))
+    checked = trees.transform(trained.where(within(part == 3))).select("label", margin.alias("margin"))
     isotonic = IsotonicRegression(featuresCol="margin", predictionCol="score").fit(checked)
     scored = trees.transform(with_features(found, lexicon, ["doc_id", "held_out"])).select("doc_id", "held_out", margin.alias("margin"))
     return isotonic.transform(scored).select("doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -86,3 +86,10 @@ def test_toxicity_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     docs = odd_documents(spark)
     assert {r.score for r in toxicity.score_documents(docs, labels, "true").collect()} == {0.0}
+
+
+def test_toxicity_learned_from_two_documents(spark):
+    docs = documents(spark, [prose(1, 50), "you rude " * 20 + prose(2, 50), "", None])
+    labels = spark.createDataFrame([(0, 1, 0), (1, 0, 1)], "doc_id long, quality int, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_documents(docs, labels, "true").collect()}
+    assert len(scores) == 4 and all(0 <= s <= 1 for s in scores.values()) and scores[1] >= scores[0]
