@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitload.llm.batches import numbered
-from orbitload.llm.spans import count, in_order, listed, redacted, spans
+from orbitload.llm.spans import count, in_order, let, listed, redacted, spans
 
 NAMED = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 VALUE = "[A-Za-z0-9+/_.=-]+"
@@ -53,10 +53,8 @@ def known_forms(body: Column) -> list[Column]:
 
 def tail(z: Column) -> Column:
     """Chance of a standard normal value at least as far from zero as ``z`` (rational approximation of erfc)."""
-    x = F.abs(z) / math.sqrt(2)
-    t = 1 / (1 + 0.3275911 * x)
-    series = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
-    return F.greatest(series * F.exp(-x * x), F.lit(LEAST_P))
+    series = lambda t: t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
+    return let(F.abs(z) / math.sqrt(2), lambda x: F.greatest(let(1 / (1 + 0.3275911 * x), series) * F.exp(-x * x), F.lit(LEAST_P)))
 
 
 def uniformity(value: Column, alphabet: Column) -> Column:
@@ -71,13 +69,11 @@ def uniformity(value: Column, alphabet: Column) -> Column:
 def runs(codes: Column, k: Column) -> Column:
     """Number of runs in the upper and lower half of the alphabet, as a standard normal value."""
     n = F.size(codes)
-    high = F.size(F.filter(codes, lambda c: 2 * c >= k)).cast("double")
-    low = n - high
     changes = F.size(F.filter(F.arrays_zip(F.slice(codes, 1, n - 1).alias("a"), F.slice(codes, 2, n - 1).alias("b")),
                               lambda x: (2 * x["a"] >= k) != (2 * x["b"] >= k)))
-    mean = 2 * high * low / n + 1
-    variance = F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-3))
-    return (changes + 1 - mean) / F.sqrt(variance)
+    high = F.size(F.filter(codes, lambda c: 2 * c >= k)).cast("double")
+    return let(let(high, lambda h: 2 * h * (n - h) / n + 1), lambda mean: (changes + 1 - mean) / F.sqrt(
+        F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-3))))
 
 
 def serial_correlation(codes: Column, k: Column) -> Column:
@@ -90,11 +86,11 @@ def serial_correlation(codes: Column, k: Column) -> Column:
 def tested_tokens(body: Column) -> Column:
     """Spans of kind ``random`` of all long tokens, each with its hash, its class and the battery's p-value."""
     def read(span: Column) -> Column:
-        value = F.substring(body, span["start"] + 1, span["end"] - span["start"])
-        value = F.translate(value, "-_", "+/")
+        value = F.translate(span["value"], "-_", "+/")
         encoding = F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), "hex").when(value.rlike("^[A-Z2-7]+$"), "base32") \
             .when(value.rlike("^[A-Za-z0-9]+$"), "base62").otherwise("base64")
-        return F.struct(span.alias("span"), encoding.alias("encoding"),
+        plain = F.struct(*(span[c].alias(c) for c in ("start", "rank", "end", "kind")))
+        return F.struct(plain.alias("span"), encoding.alias("encoding"),
                         F.when(encoding == "hex", F.lower(value)).otherwise(value).alias("value"))
 
     def number(x: Column) -> Column:
@@ -105,8 +101,7 @@ def tested_tokens(body: Column) -> Column:
 
     def test(x: Column) -> Column:
         k = F.length(x["alphabet"])
-        z = uniformity(x["value"], x["alphabet"])
-        uneven = F.when(z > 0, tail(z) / 2).otherwise(1 - tail(z) / 2)
+        uneven = let(uniformity(x["value"], x["alphabet"]), lambda z: let(tail(z) / 2, lambda p: F.when(z > 0, p).otherwise(1 - p)))
         logs = -F.log(uneven) - F.log(tail(runs(x["codes"], k))) - F.log(tail(serial_correlation(x["codes"], k)))
         return F.struct(x["span"].alias("span"), logs.alias("logs"), F.xxhash64(x["value"]).alias("hash"),
                         F.concat_ws(" ", x["encoding"], F.floor(2 * F.log2(F.length(x["value"])))).alias("class"))
@@ -115,7 +110,7 @@ def tested_tokens(body: Column) -> Column:
         p = F.exp(-x["logs"]) * (1 + x["logs"] + x["logs"] * x["logs"] / 2)
         return F.struct(x["span"].alias("span"), x["hash"].alias("hash"), x["class"].alias("class"), p.alias("p"))
 
-    tokens = spans(body, TOKEN, 3, "random")
+    tokens = spans(body, TOKEN, 3, "random", value=True)
     for step in (read, number, test, combine):
         tokens = F.transform(tokens, step)
     return tokens

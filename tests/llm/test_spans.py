@@ -102,3 +102,16 @@ def test_odd_rows(spark):
     assert secrets.find_secrets(docs).count() == pii.find_personal_data(docs).count() == docs.count()
     assert len(pii.find_personal_data(long).collect()) == len(secrets.find_secrets(long).collect()) == 4
     assert secrets.find_secrets(docs.limit(0)).count() == 0
+
+
+def test_texts_with_very_many_matches(spark):
+    # Addresses, keys and tokens made up for the test; positions must hold across blocks of matches.
+    draw = random.Random(4)
+    mail = " ".join(f"é{i}@mail{i % 7}.org" for i in range(20_000))
+    keys = " ".join("".join(draw.choices("0123456789abcdef", k=40)) for _ in range(2_000))
+    row = pii.summary(pii.find_personal_data(documents(spark, [mail]))).first()
+    found = [tuple(map(int, span.split(":")[1:])) for span in row.spans.split(",")]
+    assert found == [m.span() for m in re.finditer(r"[0-9]+@mail[0-9]\.org", mail)]
+    secret = secrets.summary(secrets.find_secrets(documents(spark, [keys]))).first()
+    assert secret.n_hex == 2_000 and secret.spans.split(",")[-1] == f"hex:{len(keys) - 40}:{len(keys)}"
+    assert secrets.without_secrets(documents(spark, [keys])).first().text == " ".join(["[hex]"] * 2_000)
