@@ -1,12 +1,15 @@
 """Main text of web pages, by containers that the pages of a host agree on.
 
-A page's container is the smallest element that holds all its content: main
-headings and blocks of some length. It is named by its generalised path of tags
-and classes (numbers as ``#``). The pages of a host vote on these paths with
-the share of their text; the winning path is then used on every page of the
-host where it holds all content, and the page's own container on the others.
-
-Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
+A page's container is the smallest element that holds its main headings and
+most of its text or, without such headings, all its blocks of some length. It
+is named by its generalised path of tags and classes (numbers as ``#``). The
+pages of a host vote on these paths with the share of their text. The winning
+path decides what is content on every page of the host: all that is outside it
+goes, whatever its name. Only a page of another template, where the path holds
+less than half of the text or not the main headings, is taken by all its
+blocks of some length.
+
+Menus, headers of pages, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out, by element and by class or id. What holds most of
 a page's text is not left out for its class or id.
 
@@ -60,7 +63,11 @@ class Element(NamedTuple):
 class Block(NamedTuple):
     path: str
     text: str
-    content: bool
+    heading: bool  # a main one
+
+    @property
+    def content(self) -> bool:
+        return self.heading or len(self.text) >= LEAST_CHARS
 
 
 def names_of(attributes: str) -> str:
@@ -123,7 +130,9 @@ def blocks(html: str) -> list[Block]:
         elif tag not in EMPTY:
             close(*ENDS.get(tag, (set(), set())))
             parent, names = stack[-1], names_of(attributes)
-            out, named = parent.left_out or tag in LEFT_OUT, parent.named
+            # The header of an article holds its title.
+            of_article = tag == "header" and any(e.tag in ("article", "main") for e in stack)
+            out, named = parent.left_out or (tag in LEFT_OUT and not of_article), parent.named
             if not out and tag not in ("html", "body", "main", "article") and LEFT_OUT_NAMES.search(names):
                 outer.append(named)
                 named = len(outer) - 1
@@ -133,7 +142,7 @@ def blocks(html: str) -> list[Block]:
     end_block()
     gone = left_out_by_name(outer, chain.from_iterable(pieces for _, _, pieces in found))
     texts = (" ".join(unescape("".join(text for named, text in pieces if not gone[named])).split()) for _, _, pieces in found)
-    return [Block(path, text, heading or len(text) >= LEAST_CHARS) for (path, heading, _), text in zip(found, texts) if text]
+    return [Block(path, text, heading) for (path, heading, _), text in zip(found, texts) if text]
 
 
 def inside(path: str, container: str) -> bool:
@@ -145,24 +154,36 @@ def content_paths(parts: list[Block]) -> set[str]:
     return {b.path for b in parts if b.content} or {b.path for b in parts}
 
 
-def best_container(parts: list[Block]) -> tuple[str, float]:
-    """The innermost path that holds all of a page's content, and its share of the text."""
-    best = "/".join(commonprefix([path.split("/") for path in content_paths(parts)]))
+def common_path(paths: Iterable[str]) -> str:
+    return "/".join(commonprefix([path.split("/") for path in paths]))
+
+
+def share(parts: list[Block], container: str) -> float:
+    """How much of a page's text is inside ``container``."""
     total = sum(len(b.text) for b in parts)
-    return best, sum(len(b.text) for b in parts if inside(b.path, best)) / total if total else 0.0
+    return sum(len(b.text) for b in parts if inside(b.path, container)) / total if total else 0.0
+
+
+def vote(parts: list[Block]) -> tuple[str, float]:
+    """The path that a page takes for its container, and its share of the text."""
+    headings = [b.path for b in parts if b.heading]
+    best = common_path(headings or content_paths(parts))
+    while best and share(parts, best) < 0.5:
+        best = best.rpartition("/")[0]
+    return best, share(parts, best)
 
 
 def main_text(html: str, container: str | None) -> str:
-    """The blocks inside ``container``, or inside the page's own best one where that does not hold all content."""
+    """The blocks inside ``container``, or inside the smallest one with all content on a page of another template."""
     parts = blocks(html)
-    if container is None or not all(inside(path, container) for path in content_paths(parts)):
-        container = best_container(parts)[0]
+    if container is None or share(parts, container) < 0.5 or not all(inside(b.path, container) for b in parts if b.heading):
+        container = common_path(content_paths(parts))
     return "\n".join(b.text for b in parts if inside(b.path, container))
 
 
 def host_containers(pages: DataFrame) -> DataFrame:
     """``host, container``: the path with most votes on each host, from columns ``host, html``."""
-    votes = map_texts(pages, lambda: lambda texts: list(zip(*(best_container(blocks(t or "")) for t in texts.to_pylist()))) or [[]] * 2,
+    votes = map_texts(pages, lambda: lambda texts: list(zip(*(vote(blocks(t or "")) for t in texts.to_pylist()))) or [[]] * 2,
                       "path string, share double", text="html", keep=["host"])
     totals = votes.where("share > 0").groupBy("host", "path").agg(F.sum("share").alias("votes"))
     return totals.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("container"))
