@@ -81,7 +81,8 @@ def boilerplate(features: DataFrame, most_documents: int, most_share: float, lea
 
     def frequent(lines: DataFrame) -> DataFrame:
         counts = lines.groupBy("host", "hash").count().where(F.col("count") > most_documents)
-        return counts.join(limits, "host").where(F.col("count") > F.col("most")).select("host", "hash")
+        # Stored, so that the joins with it read nothing but exchanges, which Spark can split where a line is hot.
+        return stored(counts.join(limits, "host").where(F.col("count") > F.col("most")).select("host", "hash"), "frequent-hashes")
 
     often = frequent(features.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash")))
     found = features.select("row", "host", "n_words", body, F.inline("lines")).join(often, ["host", "hash"])
