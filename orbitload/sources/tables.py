@@ -42,6 +42,8 @@ class TableStore(Protocol):
 
     def read(self, name: str) -> DataFrame: ...
 
+    def ensure(self, name: str, schema: T.StructType) -> bool: ...
+
     def append(self, name: str, frame: DataFrame) -> None: ...
 
     def close_run(self, run_id: str, status: str, message: str | None, records: int, end_ts: dt.datetime,

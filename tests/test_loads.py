@@ -149,6 +149,13 @@ def test_catalogue_first_page_wins_and_resume(spark):
     assert {r.n_close_approaches for r in wh.read("stg_neo_legacy").collect()} == {2}
 
 
+def test_a_catalogue_load_that_quarantines_takes_every_page(spark):
+    pages = spark.createDataFrame([browse(1, 0, ["a", None]), browse(2, 5, ["a", "b"])], schemas.BROWSE_RESPONSES)
+    wh = warehouse(spark)
+    result = catalog_load.load_catalog(wh, pages, "c1", START, on_problem="quarantine")
+    assert result.records_inserted == 2 and [r.reason for r in wh.read("browse_quarantine").collect()] == ["missing_id"]
+
+
 def test_catalogue_fails_on_missing_page(spark):
     pages = spark.createDataFrame([browse(1, 0, ["a"], total=2)], schemas.BROWSE_RESPONSES)
     wh = warehouse(spark)
