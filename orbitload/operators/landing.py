@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orbitload.functions.time import micros_between
 from orbitload.operators.control import plan_ranges
 from orbitload.operators.flatten import browse_records, usable_browse_pages, usable_feed_answers
-from orbitload.operators.parse import feed_documents
+from orbitload.operators.parse import feed_documents, feed_elements
 from orbitload.functions import whole_number
 
 
@@ -221,3 +221,34 @@ def feed_element_quality_daily(feed_responses: DataFrame) -> DataFrame:
         n("no_approach").alias("n_no_approach"),
         n("bad_number").alias("n_bad_number"),
     )
+
+
+def answer_uses(responses: DataFrame) -> DataFrame:
+    """What each landed feed answer is still needed for; answers without a use can be archived.
+
+    ``n_first`` and ``n_last`` count the ``(id, date)`` keys for which no
+    other answer with a valid record landed before or after it. The last
+    usable answer for a window is needed as well, as it shows that the window
+    is covered. Answers are parsed once: every answer, record key and window
+    becomes a group of one aggregate, which keeps its first and last answer.
+    """
+    elements = feed_elements(feed_documents(responses), every_answer=True)
+
+    def group(kind, id=None, first=None, last=None):
+        return F.struct(F.lit(kind).alias("kind"), (F.col(id) if id else F.lit(None)).cast("string").alias("id"),
+                        *[(F.col(c) if c else F.lit(None)).cast("date").alias(n) for n, c in (("first", first), ("last", last))])
+
+    groups = F.array(group("answer", "response_id"),
+                     F.when(F.col("response_reason").isNull(), group("window", None, "window_start", "window_end")),
+                     F.when(F.col("position").isNotNull() & F.col("reason").isNull(), group("record", "id", "date")))
+    landed = F.struct("landed_at", "response_id")
+    held = elements.select(F.explode(F.array_compact(groups)).alias("held"), landed.alias("landed")).groupBy("held").agg(
+        F.min("landed").alias("first"), F.max("landed").alias("last"))
+    record, no = (F.col("held.kind") == "record").cast("long"), F.lit(0).cast("long")
+    uses = held.select(F.inline(F.array(
+        F.struct(F.col("first.response_id").alias("response_id"), record.alias("n_first"), no.alias("n_last"), F.lit(False).alias("covers")),
+        F.struct(F.col("last.response_id").alias("response_id"), no.alias("n_first"), record.alias("n_last"),
+                 (F.col("held.kind") == "window").alias("covers")))))
+    return uses.groupBy("response_id").agg(
+        F.sum("n_first").alias("n_first"), F.sum("n_last").alias("n_last"),
+        (~F.bool_or(F.col("covers") | (F.col("n_first") + F.col("n_last") > 0))).alias("archived"))

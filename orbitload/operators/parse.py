@@ -92,17 +92,19 @@ def feed_documents(responses: DataFrame, **extra) -> DataFrame:
     return with_days.withColumn("response_reason", reason).drop("_doc", "body")
 
 
-def feed_day_arrays(documents: DataFrame) -> DataFrame:
+def feed_day_arrays(documents: DataFrame, every_answer: bool = False) -> DataFrame:
     """One row per day key of each usable feed document.
 
     Adds ``day`` (the key text), ``date`` and ``objects`` (``array<variant>``,
-    NULL when the day's value is not an array).
+    NULL when the day's value is not an array). With ``every_answer``,
+    documents that are unusable or without days have one row with NULL ``day``.
     """
-    days = (
-        documents.where(F.col("response_reason").isNull())
-        .select("*", F.explode("days").alias("day", "_day_value"))
-        .drop("days")
-    )
+    usable = F.col("response_reason").isNull()
+    if every_answer:
+        entries = F.explode_outer(F.when(usable, F.col("days")))
+    else:
+        documents, entries = documents.where(usable), F.explode("days")
+    days = documents.select("*", entries.alias("day", "_day_value")).drop("days")
     return evaluate_once(
         days,
         date=F.try_to_date("day", "yyyy-MM-dd"),
@@ -110,15 +112,18 @@ def feed_day_arrays(documents: DataFrame) -> DataFrame:
     ).drop("_day_value")
 
 
-def feed_elements(documents: DataFrame) -> DataFrame:
+def feed_elements(documents: DataFrame, every_answer: bool = False) -> DataFrame:
     """One row per element of every day array of every usable feed document.
 
     Keeps the document columns and adds ``position`` (zero-based), the ten
-    daily fields and ``reason`` (NULL for a valid record).
+    daily fields and ``reason`` (NULL for a valid record). With
+    ``every_answer``, documents and days without elements have one row with
+    NULL ``position``, whose record is not valid.
     """
+    explode = F.posexplode_outer if every_answer else F.posexplode
     elements = (
-        feed_day_arrays(documents)
-        .select("*", F.posexplode("objects").alias("position", "_obj"))
+        feed_day_arrays(documents, every_answer)
+        .select("*", explode("objects").alias("position", "_obj"))
         .drop("objects")
     )
     obj = F.col("_obj")

@@ -131,3 +131,14 @@ def current_approaches(daily: DataFrame, feed_responses: DataFrame) -> DataFrame
     revised = F.col("new.response_id").isNotNull()
     return joined.select("id", "date", *[F.when(revised, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in values],
                          F.col("new.response_id").alias("response_id"))
+
+
+def changed_rows(new: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` that ``stored`` lacks or holds with other values, with ``change`` ('insert' or 'update').
+
+    Both hold one row for each key. NULL equals NULL, in keys too.
+    """
+    old = stored.select(*[F.col(k).alias(f"_old_{k}") for k in keys], F.struct(*new.columns).alias("_old"))
+    same_key = [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys]
+    joined = new.join(old, same_key, "left").where(~F.struct(*new.columns).eqNullSafe(F.col("_old")))
+    return joined.select(*new.columns, F.when(F.col("_old").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("change"))

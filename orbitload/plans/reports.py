@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitload.operators import audit, control, flatten, incremental, landing, reports, warehouse
+from orbitload.operators import audit, control, fields, flatten, incremental, landing, reports, warehouse
 from orbitload.plans.feed_load import rebuild_staging_from_landing as _rebuild
 from orbitload.plans.folder import TableFolder
 from orbitload.sources import landed
@@ -51,6 +51,11 @@ def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.page_metadata(_t(spark, data_dir).browse_responses)
 
 
+def landed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return fields.landed_field_drift(t.feed_responses, t.browse_responses)
+
+
 def source_date_range(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2025, 6, 25),
                       last_day: dt.date = TODAY) -> DataFrame:
     return landed.source_date_range(_t(spark, data_dir).feed_responses, first_day, last_day)

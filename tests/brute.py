@@ -392,3 +392,44 @@ def body_history(daily):
             versions.append((state, created))
     return [(body, i + 1, *state, since, versions[i + 1][1] if i + 1 < len(versions) else None)
             for body, versions in bodies.items() for i, (state, since) in enumerate(versions)]
+
+
+def answer_uses(feed):
+    """Per answer: keys it is first and last to hold, and whether nothing needs it."""
+    answers, keys, windows = distinct_by_id(feed), {}, {}
+    for r, _, _, rec, why in feed_elements(answers):
+        if why is None:
+            keys.setdefault((rec["id"], rec["date"]), set()).add((r["landed_at"], r["response_id"]))
+    for r in answers:
+        if feed_response_reason(r)[0] is None:
+            windows.setdefault((r["window_start"], r["window_end"]), set()).add((r["landed_at"], r["response_id"]))
+    first, last = ([pick(held)[1] for held in keys.values()] for pick in (min, max))
+    covering = {max(held)[1] for held in windows.values()}
+    return [(i, first.count(i), last.count(i), i not in covering and i not in first and i not in last)
+            for i in (r["response_id"] for r in answers)]
+
+
+def field_drift(feed, browse):
+    """Paths and types of all values inside the objects of usable answers."""
+    found = {}
+
+    def visit(value, path, key):
+        inside = value.items() if isinstance(value, dict) else [(None, v) for v in value] if isinstance(value, list) else []
+        for name, v in inside:
+            here = f"{path}[]" if name is None else f"{path}.{name}".removeprefix(".")
+            kind = {"NoneType": "null", "str": "string", "bool": "boolean", "list": "array", "dict": "object"}.get(type(v).__name__, "number")
+            found.setdefault((key[0], here, kind), []).append(key[1:])
+            visit(v, here, key)
+
+    for r in distinct_by_id(feed):
+        reason, days = feed_response_reason(r)
+        for day in [] if reason else days.values():
+            for o in day if isinstance(day, list) else []:
+                if isinstance(o, dict):
+                    visit(o, "", ("feed", r["response_id"], r["landed_at"]))
+    for r in distinct_by_id(browse):
+        if browse_response_reason(r)[0] is None:
+            for o in parse(r["body"])[0]["near_earth_objects"]:
+                if isinstance(o, dict):
+                    visit(o, "", ("browse", r["response_id"], r["landed_at"]))
+    return [(*k, len(v), len(set(v)), min(t for _, t in v), max(t for _, t in v)) for k, v in found.items()]
