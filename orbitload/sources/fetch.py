@@ -61,7 +61,7 @@ class FetchSettings:
     concurrency: int = 4
 
 
-def _request(settings: FetchSettings, params: dict):
+def request_answer(settings: FetchSettings, params: dict):
     status, body, requested = None, None, utc_now()
     for attempt in range(settings.retries + 1):
         requested = utc_now()
@@ -78,7 +78,7 @@ def _answers(plan: DataFrame, settings: FetchSettings, to_params, key_columns, s
         for batch in batches:
             rows = []
             for record in batch.to_dict("records"):
-                requested, landed, status, body = _request(settings, to_params(record))
+                requested, landed, status, body = request_answer(settings, to_params(record))
                 rows.append({**{k: record[k] for k in key_columns}, "requested_at": requested,
                              "landed_at": landed, "http_status": status, "body": body})
             yield pd.DataFrame(rows, columns=[*key_columns, "requested_at", "landed_at", "http_status", "body"])
