@@ -16,6 +16,7 @@ written as often as they occur. An empty table gives files without rows.
 
 from __future__ import annotations
 
+import json
 import zlib
 from array import array
 from collections.abc import Callable
@@ -43,6 +44,21 @@ FILE_FORMAT = {
 }
 
 
+def check_tokenizer(spec: str) -> None:
+    """Refuse a tokenizer that does not cut and merge words as :func:`library_encoder` does."""
+    settings = json.loads(spec)
+    model, cut = settings["model"], settings.get("pre_tokenizer") or {}
+    fits = {
+        "normalizer": not settings.get("normalizer"),
+        "pre_tokenizer": cut.get("type") == "ByteLevel" and not cut.get("add_prefix_space") and cut.get("use_regex", True),
+        "model": model.get("type", "BPE") == "BPE" and not any(
+            model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
+    }
+    other = [name for name, same in fits.items() if not same]
+    if other:
+        raise ValueError(f"not a plain byte-level BPE tokenizer: {', '.join(other)}")
+
+
 @lru_cache(maxsize=1)
 def library_encoder(spec: str) -> Callable[[str], bytes]:
     """The tokenizers library behind a table of the words it has encoded; one for each Python worker.
@@ -68,7 +84,9 @@ def library_encoder(spec: str) -> Callable[[str], bytes]:
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Encode every text, append ``end_id`` to each, and write the files in ``doc_id`` order."""
-    spec = docs.sparkSession.sparkContext.broadcast(read_text(docs.sparkSession, tokenizer_path))
+    tokenizer = read_text(docs.sparkSession, tokenizer_path)
+    check_tokenizer(tokenizer)
+    spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = array("I", [end_id]).tobytes()
 
     def start():

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -56,3 +57,14 @@ def test_token_files_of_an_empty_table(spark, path):
     folder = new_folder(spark, "token-files")
     token_files.write_token_files(documents(spark, [None]).limit(0), folder, path, end_id=2)
     assert token_files.read_token_files(spark, folder).count() == 0
+
+
+def test_other_tokenizers_are_refused(path):
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    token_files.check_tokenizer(json.dumps(spec))
+    cut = spec["pre_tokenizer"]
+    for change in ({"normalizer": {"type": "NFC"}}, {"pre_tokenizer": None}, {"pre_tokenizer": cut | {"add_prefix_space": True}},
+                   {"pre_tokenizer": cut | {"use_regex": False}}, {"model": {"type": "BPE", "ignore_merges": True}}, {"model": {"type": "Unigram"}}):
+        with pytest.raises(ValueError, match=next(iter(change))):
+            token_files.check_tokenizer(json.dumps(spec | change))
