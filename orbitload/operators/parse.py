@@ -15,12 +15,13 @@ feed and ``missing_id``, ``no_approach_array`` for the catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitload.functions import decimal_or_null, is_decimal_text, whole_number
 
 LARGE_BODY = 20_000_000  # bytes; any shorter body fits the parser
+BODIES_READ = 128
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 
@@ -37,19 +38,31 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.select(*frame.columns, produced)
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Settings that parsing needs; they stay in the session.
+
+    Of repeated keys in a JSON object the last counts. Parquet scans hold no
+    more than :data:`BODIES_READ` rows at once: by default a task holds 4,096,
+    which are more than an executor's memory for answers of hundreds of kB.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    size = "spark.sql.parquet.columnarReaderBatchSize"
+    if int(spark.conf.get(size)) > BODIES_READ:
+        spark.conf.set(size, str(BODIES_READ))
+
+
 def parsed_bodies(responses: DataFrame) -> DataFrame:
     """``responses`` with ``_doc``, the whole body as one JSON value, or NULL where it is not.
 
     The parser stops after the first value, so the body is parsed as the first
     element of an array that ends with the body's own hash, which no body
-    holds: anything after the value then shows. Of repeated keys the last
-    counts; this is a setting of the session, which stays changed.
+    holds: anything after the value then shows.
 
     A body that is too large for the parser looks like a broken one. A second
     reader without that limit tells them apart: a valid one stops the job, by
     its id, instead of being left out.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    prepare_session(responses.sparkSession)
     end = F.xxhash64("body").cast("string")
     ended = F.concat(F.lit("["), "body", F.lit(',"'), end, F.lit('"]'))
     parts = evaluate_once(responses, _parts=F.try_parse_json(ended))

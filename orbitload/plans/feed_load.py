@@ -58,19 +58,14 @@ def parsed_elements(responses: DataFrame) -> DataFrame:
     answer's window, so the result can be stored once and scoped later
     (see :mod:`orbitload.plans.refine`).
     """
-    documents = feed_documents(responses)
     context = ["response_id", "landed_at", "run_id", "window_start", "window_end"]
-    bad_answers = documents.where(F.col("response_reason").isNotNull()).select(
-        *context, F.lit(None).cast("string").alias("day"),
-        F.lit(None).cast("date").alias("date"), F.lit(None).cast("int").alias("position"),
-        F.col("response_reason").alias("reason"),
-    )
-    elements = feed_elements(documents).select(
-        *context, "day", F.col("position").cast("int"), "reason",
-        *schemas.DAILY_COLUMNS,
-    )
+    elements = feed_elements(feed_documents(responses), every_answer=True)
+    element, rejected = F.col("position").isNotNull(), F.col("response_reason").isNotNull()
     # Copies of an answer give identical parsed rows; distinct removes them.
-    return elements.unionByName(bad_answers, allowMissingColumns=True).distinct()
+    return elements.where(element | rejected).select(
+        *context, "day", F.col("position").cast("int"),
+        F.when(element, F.col("reason")).otherwise(F.col("response_reason")).alias("reason"), *schemas.DAILY_COLUMNS,
+    ).distinct()
 
 
 def problems_of(parsed: DataFrame, run_id: str) -> DataFrame:

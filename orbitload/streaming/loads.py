@@ -26,6 +26,7 @@ from orbitload import schemas
 from orbitload.operators.flatten import browse_records
 from orbitload.operators.flatten import validate_browse_responses
 from orbitload.operators.incremental import anti_join, first_landed_wins, stamp_lineage
+from orbitload.operators.parse import prepare_session
 from orbitload.plans.feed_load import append_counted, new_daily_rows, parsed_elements, problems_of
 from orbitload.plans.runs import open_run, utc_now
 from orbitload.session import checkpoint_root
@@ -65,6 +66,8 @@ class Batch:
 
 
 def _run_stream(source: DataFrame, handler, warehouse: Warehouse, checkpoint: str, name: str) -> None:
+    # A stream works in a copy of the session. Were they prepared differently, frames that it persists would be computed again for each use.
+    prepare_session(warehouse.spark)
     started: Future[str] = Future()
     query = (
         source.writeStream.queryName(name)

@@ -172,3 +172,11 @@ def test_a_valid_body_beyond_the_parser_stops_the_job_by_name(spark, monkeypatch
     with pytest.raises(Exception, match="answer 7 is too large to parse"):
         parse.feed_documents(frame('{"near_earth_objects": {}}')).collect()
     assert parse.feed_documents(frame('{"near_earth_objects": {')).first().response_reason == "bad_json"
+
+
+def test_scans_hold_few_bodies_at_once(spark):
+    """By default a task holds 4,096 rows, too many for answers of hundreds of kB."""
+    size = "spark.sql.parquet.columnarReaderBatchSize"
+    spark.conf.set(size, "4096")
+    parse.parsed_bodies(spark.createDataFrame([], schemas.FEED_RESPONSES))
+    assert int(spark.conf.get(size)) == parse.BODIES_READ
