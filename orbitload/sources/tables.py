@@ -62,6 +62,7 @@ def _ident(name: str) -> str:
 FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv"}
 PARTITIONS = {"table_version": T.IntegerType(), "batch": T.StringType()}
 SORTED = {"stg_neo_daily": "date", "stg_neo_legacy": "id"}
+ANSWERS_PER_GROUP = 500  # a task reads a row group at least, and bodies have up to hundreds of kB
 LEDGER, CLOSURES = "run_ledger", "ledger_closures"
 CLOSURE_LOG = T.StructType([*schemas.RUN_CLOSURES, T.StructField("logged_at", T.TimestampNTZType())])
 
@@ -112,7 +113,10 @@ class Warehouse:
     def _write(self, location: str, version: int, frame: DataFrame, name: str = "") -> str:
         """Write a batch, which nobody sees yet, and return its partition."""
         batch = f"{name}{uuid.uuid4().hex}"
-        frame.write.format(self.file_format).save(f"{location}/table_version={version}/batch={batch}")
+        writer = frame.write.format(self.file_format)
+        if "body" in frame.columns:
+            writer = writer.option("parquet.block.row.count.limit", str(ANSWERS_PER_GROUP))
+        writer.save(f"{location}/table_version={version}/batch={batch}")
         return f"PARTITION (table_version = {version}, batch = '{batch}')"
 
     def _stored(self, name: str) -> DataFrame:
@@ -151,7 +155,8 @@ class Warehouse:
         if self.file_format in FILE_FORMATS:
             if name in SORTED:
                 frame = frame.sortWithinPartitions(SORTED[name])
-            part = self._write(self._location(name), self._published(name)[0], frame, f"{batch}." if batch else "")
+            named = {"name": f"{batch}."} if batch else {}
+            part = self._write(self._location(name), self._published(name)[0], frame, **named)
             self.spark.sql(f"ALTER TABLE {self.table(name)} ADD {part}")
         else:
             frame.write.insertInto(self.table(name))

@@ -5,6 +5,7 @@ import json
 import uuid
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -269,3 +270,13 @@ def test_missing_tables_are_created_once(spark):
     made = dict(nightly.ensure_tables(wh).collect())
     assert made == {name: name != "load_params" for name in schemas.TABLES}
     assert not any(dict(nightly.ensure_tables(wh).collect()).values()) and wh.read("load_params").count() == 1
+
+
+def test_landed_answers_are_stored_in_small_row_groups(spark):
+    """A task reads a row group at least; one of the default size holds a GB of answers."""
+    wh = warehouse(spark)
+    rows = spark.range(0, 1200, 1, 1).select(F.col("id").alias("response_id"), F.lit("{}").alias("body"))
+    wh.create("large_landing", rows)
+    for file in wh.read("large_landing").inputFiles():
+        meta = pq.ParquetFile(file.removeprefix("file://")).metadata
+        assert max(meta.row_group(i).num_rows for i in range(meta.num_row_groups)) <= 500
