@@ -35,6 +35,7 @@ Transport = Callable[[str, dict, float], "tuple[int | None, str | None]"]
 
 FEED_URL = "https://api.nasa.gov/neo/rest/v1/feed"
 BROWSE_URL = "https://api.nasa.gov/neo/rest/v1/neo/browse"
+ANSWERS_HELD = 50  # answers that a task keeps before it passes them on
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 
 
@@ -76,12 +77,13 @@ def request_answer(settings: FetchSettings, params: dict):
 def _answers(plan: DataFrame, settings: FetchSettings, to_params, key_columns, schema: str) -> DataFrame:
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for record in batch.to_dict("records"):
-                requested, landed, status, body = request_answer(settings, to_params(record))
-                rows.append({**{k: record[k] for k in key_columns}, "requested_at": requested,
-                             "landed_at": landed, "http_status": status, "body": body})
-            yield pd.DataFrame(rows, columns=[*key_columns, "requested_at", "landed_at", "http_status", "body"])
+            for first in range(0, len(batch), ANSWERS_HELD):
+                rows = []
+                for record in batch[first:first + ANSWERS_HELD].to_dict("records"):
+                    requested, landed, status, body = request_answer(settings, to_params(record))
+                    rows.append({**{k: record[k] for k in key_columns}, "requested_at": requested,
+                                 "landed_at": landed, "http_status": status, "body": body})
+                yield pd.DataFrame(rows, columns=[*key_columns, "requested_at", "landed_at", "http_status", "body"])
 
     spread = plan.repartition(max(1, settings.concurrency))
     return spread.mapInPandas(fetch, schema)
