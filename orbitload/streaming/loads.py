@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orbitload import schemas
-from orbitload.operators.flatten import browse_records
-from orbitload.operators.flatten import validate_browse_responses
 from orbitload.operators.incremental import anti_join, first_landed_wins, stamp_lineage
 from orbitload.operators.parse import prepare_session
+from orbitload.plans.catalog_load import page_objects
 from orbitload.plans.feed_load import append_counted, new_daily_rows, parsed_elements, problems_of
 from orbitload.plans.runs import open_run, utc_now
 from orbitload.session import checkpoint_root
@@ -138,17 +137,19 @@ def stream_catalog_load(
     written = [0]
 
     def handle(answers: DataFrame, batch: Batch) -> None:
-        fresh = _unseen(answers, warehouse, "browse_stream_seen").persist()
+        fresh = _unseen(answers, warehouse, "browse_stream_seen")
+        parsed = page_objects(fresh, every_answer=True).persist()
         try:
-            batch.append("browse_quarantine", validate_browse_responses(fresh).withColumn("run_id", F.lit(run_id)))
-            records = browse_records(fresh)
+            batch.append("browse_quarantine", parsed.where(F.col("reason").isNotNull()).select(
+                "response_id", "position", "reason", F.lit(run_id).alias("run_id")))
+            records = parsed.where(F.col("reason").isNull() & F.col("position").isNotNull())
             firsts = first_landed_wins(records, ["id"])
             new = anti_join(firsts, warehouse.read("stg_neo_legacy"), ["id"], null_safe=True)
             rows = stamp_lineage(new.select(*schemas.CATALOG_COLUMNS), run_id, schemas.LEGACY_LOAD, run_start)
             written[0] += batch.append("stg_neo_legacy", rows)
             batch.append("browse_stream_seen", fresh.select("response_id").distinct().withColumn("run_id", F.lit(run_id)))
         finally:
-            fresh.unpersist()
+            parsed.unpersist()
 
     open_run(warehouse, run_id, schemas.LEGACY_LOAD, run_start)
     try:

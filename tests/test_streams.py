@@ -12,7 +12,7 @@ from orbitload.plans import feed_load
 from orbitload.session import checkpoint_root
 from orbitload.streaming import loads as stream_loads
 from orbitload.streaming import monitors
-from tests.test_loads import START, landed_feed, warehouse
+from tests.test_loads import START, browse, landed_feed, warehouse
 
 
 def landing(spark, frame, order, slices):
@@ -89,6 +89,27 @@ def test_a_stream_stopped_between_its_writes_ends_as_if_it_was_not(spark, monkey
     assert ledger["s2"][1] == staged["s2"] and staged["s1"] + staged["s2"] == total
 
 
+def test_a_catalogue_stream_keeps_parsed_objects_and_no_bodies(spark, monkeypatch):
+    pages = spark.createDataFrame([browse(i, i, [f"b{i}"], 8) for i in range(8)], schemas.BROWSE_RESPONSES)
+    note = F.repeat(F.format_string("%08d", "response_id"), 50_000)  # 400 kB for each answer
+    pages = pages.withColumn("body", F.concat(F.lit('{"note": "'), note, F.lit('", '), F.substring("body", 2, 1_000_000)))
+    wh = warehouse(spark)
+    append, kept = wh.append, []
+
+    def stored():
+        return sum(rdd.memSize() + rdd.diskSize() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    def seen(name, frame, **options):
+        append(name, frame, **options)
+        kept.append(stored())
+
+    before = stored()
+    monkeypatch.setattr(wh, "append", seen)
+    source = stream_loads.read_landing_stream(spark, landing(spark, pages, ["landed_at", "response_id"], 1), schemas.BROWSE_RESPONSES)
+    assert stream_loads.stream_catalog_load(wh, source, "s", START) == 8
+    assert before < max(kept) < before + 400_000
+
+
 def test_stream_close_runs_matches_batch_merge(spark):
     from orbitload.operators.control import distinct_closures, merge_closures
 
