@@ -180,3 +180,10 @@ def test_scans_hold_few_bodies_at_once(spark):
     spark.conf.set(size, "4096")
     parse.parsed_bodies(spark.createDataFrame([], schemas.FEED_RESPONSES))
     assert int(spark.conf.get(size)) == parse.BODIES_READ
+
+
+def test_a_body_is_read_in_one_step(spark):
+    """Every further step would copy a large body, or its parsed form, into rows of its own."""
+    documents = parse.feed_documents(spark.createDataFrame([feed_answer(1, {"near_earth_objects": {}})], schemas.FEED_RESPONSES))
+    plan = documents._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 1 and documents.first().response_reason is None
